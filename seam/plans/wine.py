@@ -472,7 +472,7 @@ def _standardised_split(spark, wine, feats):
 
 def fit_linear_svr(data: DataFrame, features: dict[str, list[str]],
                    label: str = "quality", epsilon: float = 0.1,
-                   c: float = 1.0, iterations: int = 60) -> DataFrame:
+                   c: float = 1.0, iterations: int = 25) -> DataFrame:
     """Epsilon-insensitive linear regression per segment:
     minimise 0.5 * |w|^2 + C * sum(max(0, |y - w.x - b| - epsilon)).
 
@@ -522,7 +522,7 @@ def fit_linear_svr(data: DataFrame, features: dict[str, list[str]],
             grad = -c * np.array([row[f"g{k}"]
                                   for k in range(len(v))], dtype=float)
             grad[1:] += v[1:]
-            step = 1.0 / (row["n"] * np.sqrt(it + 1))
+            step = 0.3 / (row["n"] * np.sqrt(it + 1))
             w[s] = v - step * grad
     rows = [(s, t, float(cf), 0) for s, (_, v) in best.items()
             for t, cf in zip(["intercept", *features[s]], v)]
