@@ -49,7 +49,7 @@ def ranks_within(df: DataFrame, group: list[str], order: list[str],
                  rank_col: str = "rank", partitions: int | None = None
                  ) -> DataFrame:
     """Exact 1-based ranks in ascending ``order`` (last column unique) within
-    each of a FEW large groups, without funnelling a group into one task.
+    each group, without funnelling a large group into one task.
 
     A window partitioned by a low-cardinality key (two segments, or the
     whole table) would run on one task per key.  Instead rows are
@@ -58,8 +58,8 @@ def ranks_within(df: DataFrame, group: list[str], order: list[str],
     ``monotonically_increasing_id``; a small table of per-(partition, group)
     counts gives each partition's offset.  The partitioned data is written
     to the shared checkpoint folder first, so both passes see the same
-    partitioning even after an executor loss.  For many small groups a
-    plain window is the better tool.
+    partitioning even after an executor loss.  A hot group spans several
+    range partitions, so skew never lands on one task.
     """
     from seam.session import cut_lineage
     spark = df.sparkSession
@@ -78,8 +78,11 @@ def ranks_within(df: DataFrame, group: list[str], order: list[str],
     offsets = counts.select(
         "_pid", *group, "_first",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    joined = part.join(F.broadcast(offsets), ["_pid", *group]) if group \
-        else part.join(F.broadcast(offsets), ["_pid"])
+    # One offset row per (partition, group): broadcast when that is small
+    # (few groups), otherwise a shuffle join keeps memory bounded.
+    small = offsets.count() <= 100_000
+    joined = part.join(F.broadcast(offsets) if small else offsets,
+                       ["_pid", *group])
     return joined.withColumn(
         rank_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
     ).drop("_pid", "_pos", "_first", "_offset")
