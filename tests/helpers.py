@@ -3,6 +3,7 @@ tables and compare with a Spark result, ignoring row order."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,7 +28,9 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
         path = f"{folder}/{t}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame.from_records(cur.fetchall(), columns=cols)
 
 
 def _norm(v, digits):
@@ -46,7 +49,11 @@ def _norm(v, digits):
     if hasattr(v, "asDict"):
         return _norm(v.asDict(), digits)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item(), digits)
     return v
@@ -54,7 +61,7 @@ def _norm(v, digits):
 
 def rows_of(df: pd.DataFrame, columns: list[str], digits: int) -> list:
     out = []
-    for rec in df[columns].itertuples(index=False, name=None):
+    for rec in df[columns].astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(v, digits) for v in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
@@ -65,10 +72,34 @@ def spark_rows(sdf, digits: int = 6):
     return rows_of(pdf, list(sdf.columns), digits)
 
 
-def assert_same(sdf, sql: str, folder: str, digits: int = 6) -> None:
+def close(a, b) -> bool:
+    """Equal, with floats compared to a relative tolerance of 1e-6."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(sdf, sql: str, folder: str, digits: int = 4) -> None:
+    """Same rows in any order; floats are rounded to ``digits`` places for
+    pairing rows and then compared with a relative tolerance."""
     expected = duck(sql, folder)
-    got = spark_rows(sdf, digits)
-    exp = rows_of(expected, list(sdf.columns), digits)
+    cols = list(sdf.columns)
+    pdf = pd.DataFrame([r.asDict(recursive=True) for r in sdf.collect()],
+                       columns=cols)
+    got = sorted(rows_of(pdf, cols, 12), key=lambda r: _key(r, digits))
+    exp = sorted(rows_of(expected, cols, 12), key=lambda r: _key(r, digits))
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
-    bad = [(g, e) for g, e in zip(got, exp) if g != e]
+    bad = [(g, e) for g, e in zip(got, exp) if not close(g, e)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def _key(row, digits):
+    def k(x):
+        if isinstance(x, float):
+            return (False, f"{round(x, digits):.{digits}f}")
+        if isinstance(x, tuple):
+            return (x is None, str(tuple(k(y) for y in x)))
+        return (x is None, str(x))
+    return tuple(k(x) for x in row)
