@@ -221,3 +221,23 @@ SELECT coalesce(d.style, s.style) AS style, coalesce(demand, 0) AS demand,
 FROM d FULL OUTER JOIN s ON d.style = s.style
 WHERE coalesce(d.style, s.style) IS NOT NULL
 """
+
+SIMILAR_TOKEN_SETS_SQL = f"""
+WITH cat AS ({CATALOG_INGEST_SQL}),
+docs AS (SELECT id, tokens, array_to_string(tokens, ' ') AS text FROM cat
+         WHERE tokens IS NOT NULL),
+vec AS ({CATALOG_TFIDF_VECTORS_SQL}),
+texts AS (SELECT text, count(*) AS items, min(id) AS rep FROM docs
+          GROUP BY text),
+tv AS (SELECT t.text, v.term, v.weight FROM texts t JOIN vec v
+       ON v.id = t.rep),
+pairs AS (SELECT a.text AS terms_a, b.text AS terms_b,
+                 sum(a.weight * b.weight) AS score
+          FROM tv a JOIN tv b ON a.term = b.term AND a.text < b.text
+          GROUP BY 1, 2)
+SELECT p.terms_a, p.terms_b, p.score, ta.items AS items_a,
+       tb.items AS items_b
+FROM pairs p JOIN texts ta ON ta.text = p.terms_a
+JOIN texts tb ON tb.text = p.terms_b
+WHERE round(p.score, 9) >= 0.5
+"""
