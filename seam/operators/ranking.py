@@ -65,24 +65,28 @@ def ranks_within(df: DataFrame, group: list[str], order: list[str],
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]
+    # A NULL-safe text key for the group, so rows whose group columns are
+    # NULL form their own group instead of being lost in the equi-join.
+    gk = F.to_json(F.struct(*group)) if group else F.lit("")
     part = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+            .withColumn("_gk", gk)
             .withColumn("_pid", F.spark_partition_id())
             .withColumn("_pos", F.monotonically_increasing_id()
                         - F.shiftleft(F.spark_partition_id().cast("long"),
                                       33)))
     part = cut_lineage(part)
-    counts = part.groupBy("_pid", *group).agg(
+    counts = part.groupBy("_pid", "_gk").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    w = (Window.partitionBy(*group).orderBy("_pid")
+    w = (Window.partitionBy("_gk").orderBy("_pid")
          .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(
-        "_pid", *group, "_first",
+        "_pid", "_gk", "_first",
         F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     # One offset row per (partition, group): broadcast when that is small
     # (few groups), otherwise a shuffle join keeps memory bounded.
     small = offsets.count() <= 100_000
     joined = part.join(F.broadcast(offsets) if small else offsets,
-                       ["_pid", *group])
+                       ["_pid", "_gk"])
     return joined.withColumn(
         rank_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
-    ).drop("_pid", "_pos", "_first", "_offset")
+    ).drop("_pid", "_pos", "_first", "_offset", "_gk")

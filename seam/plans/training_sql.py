@@ -43,7 +43,8 @@ FROM f
 _EPOCHS = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY user_id
-    ORDER BY ts, event_id, value, event_type, props) AS p FROM events),
+    ORDER BY ts NULLS FIRST, event_id NULLS FIRST, value NULLS FIRST,
+             event_type NULLS FIRST, props NULLS FIRST) AS p FROM events),
 l AS (
   SELECT user_id AS run, CAST(floor((p - 1) / 10) + 1 AS INTEGER) AS epoch,
     CASE WHEN p % 5 = 0 THEN 'valid' ELSE 'train' END AS phase,
