@@ -136,9 +136,10 @@ def test_shuffled_split_exact_size(spark):
 
 def test_folds_balanced(spark):
     df = _wine_rows(spark, [float(i) for i in range(23)])
-    sizes = sorted(r["count"] for r in
-                   wine.assign_folds(df).groupBy("fold").count().collect())
-    assert sizes == [4, 4, 4, 5, 5]
+    sizes = {r["fold"]: r["count"] for r in
+             wine.assign_folds(df).groupBy("fold").count().collect()}
+    # 23 rows over 5 folds: the three lowest-numbered folds take one extra.
+    assert sizes == {0: 5, 1: 5, 2: 5, 3: 4, 4: 4}
 
 
 def test_primary_detection_centre_rules(spark):
