@@ -90,3 +90,11 @@ def ranks_within(df: DataFrame, group: list[str], order: list[str],
     return joined.withColumn(
         rank_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
     ).drop("_pid", "_pos", "_first", "_offset", "_gk")
+
+
+def seeded_order(df: DataFrame, key: str, seed: int,
+                 name: str = "shuffle_key") -> DataFrame:
+    """A reproducible pseudo-random order: a hash of (seed, key).  Used as
+    the tie-break that varies between requests instead of a global random
+    sort; the same seed always gives the same order on any partitioning."""
+    return df.withColumn(name, F.xxhash64(F.lit(seed), F.col(key)))
