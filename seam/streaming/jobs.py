@@ -263,3 +263,68 @@ def stream_frame_transform(spark: SparkSession, data_dir: str) -> DataFrame:
                   out)
     return read_results(spark, out, ["camera", "seq", "ts", "width",
                                      "height", "faces"])
+
+
+# ---------------------------------------------------------------- as-of
+
+def _latest(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    if state.hasTimedOut:
+        state.remove()
+        return
+    pdf = pd.concat(list(batches)).sort_values(["ts_us", "kind", "seq"])
+    if state.exists:
+        ts_us, seq, ids = state.get
+        latest = (int(ts_us), int(seq), json.loads(ids))
+    else:
+        latest = None
+    out = []
+    for row in pdf.itertuples(index=False):
+        if row.kind == 0:
+            if latest is None or (row.ts_us, row.seq) >= latest[:2]:
+                latest = (int(row.ts_us), int(row.seq),
+                          [int(t) for t in row.track_ids])
+        elif latest is not None:
+            out.append((key[0], int(row.seq), row.ts, latest[1],
+                        pd.Timestamp(latest[0], unit="us", tz="UTC"),
+                        len(latest[2]), latest[2]))
+    if latest is not None:
+        state.update((latest[0], latest[1], json.dumps(latest[2])))
+    _set_idle_timeout(state, int(pdf["ts_us"].max()) // 1000)
+    if out:
+        yield pd.DataFrame(out, columns=[
+            "camera", "frame_seq", "frame_ts", "message_seq", "message_ts",
+            "n_tracks", "track_ids"])
+
+
+def latest_tracks_stream(frames: DataFrame, messages: DataFrame
+                         ) -> DataFrame:
+    """Each arriving frame with the latest track message of its camera at or
+    before it (state: that message).  Frames and messages are one tagged
+    stream; messages sort before frames at equal times."""
+    m = messages.dropDuplicatesWithinWatermark(["camera", "seq"]).select(
+        "camera", "ts", "seq", F.lit(0).alias("kind"),
+        F.transform("tracks", lambda t: t["id"]).alias("track_ids"))
+    f = frames.dropDuplicatesWithinWatermark(["camera", "seq"]).select(
+        "camera", "ts", "seq", F.lit(1).alias("kind"),
+        F.lit(None).cast("array<bigint>").alias("track_ids"))
+    both = m.unionByName(f).withColumn("ts_us", F.unix_micros("ts"))
+    return both.groupBy("camera").applyInPandasWithState(
+        _latest,
+        "camera string, frame_seq long, frame_ts timestamp, "
+        "message_seq long, message_ts timestamp, n_tracks int, "
+        "track_ids array<bigint>",
+        "ts_us long, seq long, track_ids string",
+        "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def stream_latest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames paired with their latest track message, run as two streams."""
+    out = run_dir(spark, "stream_latest_tracks")
+    frames = stream_table(spark, data_dir, "camera_frames") \
+        .withWatermark("ts", LATE_DELAY)
+    msgs = stream_table(spark, data_dir, "track_messages") \
+        .withWatermark("ts", LATE_DELAY)
+    run_available(latest_tracks_stream(frames, msgs), out)
+    return read_results(spark, out, ["camera", "frame_seq", "frame_ts",
+                                     "message_seq", "message_ts", "n_tracks",
+                                     "track_ids"])

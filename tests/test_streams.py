@@ -119,3 +119,18 @@ def test_message_ingest_resumes(spark, work_dir):
     batch = read_table(spark, data_dir("odd"), "track_messages") \
         .dropDuplicates(["camera", "seq"])
     assert got == _rows(jobs.explode_tracks(batch), cols)
+
+
+def test_latest_tracks_stream_equals_batch_asof(spark):
+    cols = ["camera", "frame_seq", "frame_ts", "message_seq", "message_ts",
+            "n_tracks", "track_ids"]
+
+    def norm(df):
+        return sorted((r["camera"], r["frame_seq"], r["frame_ts"],
+                       r["message_seq"], r["message_ts"], r["n_tracks"],
+                       tuple(r["track_ids"])) for r in df.collect())
+    for folder in ["sf0.001", "odd"]:
+        got = norm(jobs.stream_latest_tracks(spark, data_dir(folder)))
+        want = norm(camera.frame_track_asof(spark, data_dir(folder))
+                    .select(*cols))
+        assert got == want
