@@ -1,13 +1,16 @@
-"""Stateful stream operators and their batch twins' entry points.
+"""Stateful stream operators and the jobs that run them.
 
 Each operator keeps a small state per key with ``applyInPandasWithState``
 (the per-key logic is ordered and depends on earlier decisions, which no
-built-in aggregation expresses).  Within a micro-batch a key's rows are
-visited in event order; state carries what matters across batches: the
-last kept frame time, the current attribute values, the current vote
-window.  A key is evicted once the event-time watermark passes its last
-event by the idle timeout.  The watermark delay is long (days), so rows are
-visited when they arrive rather than dropped as late.
+built-in aggregation expresses).  Where keys are many (tracks, request
+slots), they are grouped into hash buckets and each bucket's state holds its
+keys' states, so a micro-batch makes one Python call per bucket.  Within a
+micro-batch a key's rows are visited in event order; state carries what
+matters across batches: the last kept frame time, the current attribute
+values, the current vote window.  A key is evicted once the event-time
+watermark passes its last event by the idle timeout.  The watermark delay
+is long (days), so rows are visited when they arrive rather than dropped as
+late.
 """
 
 from __future__ import annotations
@@ -89,31 +92,45 @@ def frame_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 ATTRIBUTES = ("style", "texture", "detail")
 
 
+# Request slots are grouped into this many state keys, so a micro-batch
+# makes one Python call per bucket instead of one per slot.
+SLOT_BUCKETS = 256
+
+
 def _gather(key, batches: Iterator[pd.DataFrame], state: GroupState):
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(batches)).sort_values(["ts_us", "seq"])
-    if state.exists:
-        done, current, seen = state.get
-        current, seen = json.loads(current), set(json.loads(seen))
-    else:
-        done, current, seen = False, {}, set()
+    pdf = pd.concat(list(batches)).sort_values(
+        ["request_id", "slot", "ts_us", "seq"])
+    slots = json.loads(state.get[0]) if state.exists else {}
     out = []
-    for row in pdf.itertuples(index=False):
-        if done:
-            break
-        delivery = f"{row.ts_us}|{row.attribute}|{row.value}"
-        if delivery in seen:
-            continue
-        seen.add(delivery)
-        current[row.attribute] = row.value
-        if all(current.get(a) for a in ATTRIBUTES):
-            done = True
-            out.append((key[0], key[1], row.ts, current["style"],
-                        current["texture"], current["detail"]))
-    state.update((done, json.dumps(current), json.dumps(sorted(seen))))
-    _set_idle_timeout(state, int(pdf["ts_us"].max()) // 1000)
+    for (request_id, slot), g in pdf.groupby(["request_id", "slot"],
+                                             sort=False):
+        name = f"{request_id}|{slot}"
+        done, current, seen, _ = slots.get(name, [False, {}, [], 0])
+        seen = set(seen)
+        for row in g.itertuples(index=False):
+            if done:
+                break
+            delivery = f"{row.ts_us}|{row.attribute}|{row.value}"
+            if delivery in seen:
+                continue
+            seen.add(delivery)
+            current[row.attribute] = row.value
+            if all(current.get(a) for a in ATTRIBUTES):
+                done = True
+                out.append((int(request_id), slot, row.ts, current["style"],
+                            current["texture"], current["detail"]))
+        slots[name] = [done, current, sorted(seen),
+                       int(g["ts_us"].max()) // 1000]
+    # Per-slot idle eviction inside the bucket.
+    wm = state.getCurrentWatermarkMs()
+    slots = {k: v for k, v in slots.items()
+             if v[3] + IDLE_TIMEOUT_MS >= wm}
+    state.update((json.dumps(slots),))
+    _set_idle_timeout(state, max(v[3] for v in slots.values())
+                      if slots else int(pdf["ts_us"].max()) // 1000)
     if out:
         yield pd.DataFrame(out, columns=["request_id", "slot", "completed_at",
                                          *ATTRIBUTES])
@@ -121,15 +138,18 @@ def _gather(key, batches: Iterator[pd.DataFrame], state: GroupState):
 
 def gather_stream(events: DataFrame) -> DataFrame:
     """One record per request slot once style, texture and detail are all
-    known and non-empty (state: current values and deliveries seen)."""
+    known and non-empty (state per slot: current values and deliveries
+    seen, kept under a bucket of slots and evicted when idle)."""
     return (events.withWatermark("ts", LATE_DELAY)
-            .select("request_id", "slot", "ts", "seq", "attribute",
-                          "value", F.unix_micros("ts").alias("ts_us"))
-            .groupBy("request_id", "slot").applyInPandasWithState(
+            .select(F.pmod(F.xxhash64("request_id", "slot"),
+                           F.lit(SLOT_BUCKETS)).alias("bucket"),
+                    "request_id", "slot", "ts", "seq", "attribute",
+                    "value", F.unix_micros("ts").alias("ts_us"))
+            .groupBy("bucket").applyInPandasWithState(
                 _gather,
                 "request_id long, slot string, completed_at timestamp, "
                 "style string, texture string, detail string",
-                "done boolean, current string, seen string", "append",
+                "slots string", "append",
                 GroupStateTimeout.EventTimeTimeout))
 
 
@@ -143,28 +163,39 @@ def attribute_gather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- votes
 
+# Tracks are grouped into this many state keys; each key holds the state of
+# its tracks, so a micro-batch makes one Python call per bucket instead of
+# one per track.
+VOTE_BUCKETS = 256
+
+
 def _votes(key, batches: Iterator[pd.DataFrame], state: GroupState):
     if state.hasTimedOut:
         state.remove()
         return
     pdf = pd.concat(list(batches)).drop_duplicates(["seq"])
-    pdf = pdf.sort_values(["ts_us", "seq"])
-    if state.exists:
-        p, ages, genders = state.get
-        ages, genders = json.loads(ages), json.loads(genders)
-    else:
-        p, ages, genders = 0, [], []
+    pdf = pdf.sort_values(["track_id", "ts_us", "seq"])
+    tracks = json.loads(state.get[0]) if state.exists else {}
     out = []
-    for row in pdf.itertuples(index=False):
-        if len(ages) == 5:
-            ages, genders = [], []
-        p += 1
-        ages.append(int(row.age))
-        genders.append(row.gender)
-        out.append((key[0], int(row.seq), (p - 1) // 5, len(ages),
-                    py_mode_first(genders), py_age_estimate(ages)))
-    state.update((p, json.dumps(ages), json.dumps(genders)))
-    _set_idle_timeout(state, int(pdf["ts_us"].max()) // 1000)
+    for track_id, g in pdf.groupby("track_id", sort=False):
+        p, ages, genders, _ = tracks.get(str(track_id), [0, [], [], 0])
+        for seq, age, gender in zip(g["seq"], g["age"], g["gender"]):
+            if len(ages) == 5:
+                ages, genders = [], []
+            p += 1
+            ages.append(int(age))
+            genders.append(gender)
+            out.append((int(track_id), int(seq), (p - 1) // 5, len(ages),
+                        py_mode_first(genders), py_age_estimate(ages)))
+        tracks[str(track_id)] = [p, ages, genders,
+                                 int(g["ts_us"].max()) // 1000]
+    # Per-track idle eviction inside the bucket.
+    wm = state.getCurrentWatermarkMs()
+    tracks = {t: v for t, v in tracks.items()
+              if v[3] + IDLE_TIMEOUT_MS >= wm}
+    state.update((json.dumps(tracks),))
+    _set_idle_timeout(state, max(v[3] for v in tracks.values())
+                      if tracks else int(pdf["ts_us"].max()) // 1000)
     if out:
         yield pd.DataFrame(out, columns=["track_id", "seq", "window", "n",
                                          "gender", "age_estimate"])
@@ -172,18 +203,20 @@ def _votes(key, batches: Iterator[pd.DataFrame], state: GroupState):
 
 def vote_stream(votes: DataFrame) -> DataFrame:
     """Per track, a gender and age estimate after every vote, restarting
-    after each fifth vote (state: position and the open window)."""
+    after each fifth vote (state per track: position and the open window,
+    kept under a bucket of tracks and evicted when idle)."""
     usable = votes.withWatermark("ts", LATE_DELAY).where(
-        F.col("age").isNotNull()
-                         & F.col("gender").isNotNull())
-    return (usable.select("track_id", "seq", "ts", "age", "gender",
-                          F.unix_micros("ts").alias("ts_us"))
-            .groupBy("track_id").applyInPandasWithState(
-                _votes,
-                "track_id long, seq long, window int, n int, gender string, "
-                "age_estimate double",
-                "p long, ages string, genders string", "append",
-                GroupStateTimeout.EventTimeTimeout))
+        F.col("age").isNotNull() & F.col("gender").isNotNull())
+    return (usable.select(
+        F.pmod(F.xxhash64("track_id"), F.lit(VOTE_BUCKETS)).alias("bucket"),
+        "track_id", "seq", "ts", "age", "gender",
+        F.unix_micros("ts").alias("ts_us"))
+        .groupBy("bucket").applyInPandasWithState(
+            _votes,
+            "track_id long, seq long, window int, n int, gender string, "
+            "age_estimate double",
+            "tracks string", "append",
+            GroupStateTimeout.EventTimeTimeout))
 
 
 def _publish_json(batch: DataFrame, path: str) -> None:
