@@ -1,8 +1,9 @@
 """Text quality scores from supervised subword embeddings.
 
 Every word has a hashed vector of its own and one for each of its character
-n-grams; a text is the average of its words, and a softmax layer turns the
-average into the probability of each label.  Vectors and layer are learned
+n-grams, and so has a word pair that says the same twice; a text is the average
+of its words, and a softmax layer turns the average into the probability of
+each label.  Vectors and layer are learned
 together by stochastic gradient descent in NumPy.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from operator import eq
 from zlib import crc32
 
 import numpy as np
@@ -23,11 +25,14 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 SHORTEST, LONGEST = 3, 4
 TRAINING_ROWS = 4_000
-EPOCHS = 8
+EPOCHS = 5
+PRIOR_WORDS = 5
 LEARNING_RATE = 20.0
 ACCEPTED_FROM = 0.3
 CACHE_ENTRIES = 500_000
 CACHE_BYTES = 64
+# The bucket of every word pair that says the same twice.
+REPEAT = 0
 
 
 def word_features(word: bytes, buckets: int = BUCKETS) -> list[int]:
@@ -40,16 +45,27 @@ def word_features(word: bytes, buckets: int = BUCKETS) -> list[int]:
         for n in range(SHORTEST, LONGEST + 1) for i in range(size - n + 1)]
 
 
-def text_features(text: str | None, buckets: int = BUCKETS
+def repeats(words: list[bytes]) -> int:
+    """Number of words equal to the word before them."""
+    return sum(map(eq, words, words[1:]))
+
+
+def text_features(text: str | None, buckets: int = BUCKETS,
+                  known: dict | None = None
                   ) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a whole text and their share of its average."""
+    """Distinct buckets of a whole text and their share of its average, in
+    which ``PRIOR_WORDS`` blank words keep very short texts near the middle."""
     words = text.encode().split() if text else []
     if not words:
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    share: Counter = Counter()
+    known = {} if known is None else known
+    size = len(words) + PRIOR_WORDS
+    share: Counter = Counter({REPEAT: repeats(words) / size})
     for word, times in Counter(words).items():
-        features = word_features(word, buckets)
-        part = times / len(features) / len(words)
+        features = known.get(word)
+        if features is None:
+            features = known[word] = word_features(word, buckets)
+        part = times / len(features) / size
         for f in features:
             share[f] += part
     return (np.fromiter(share.keys(), np.int32, len(share)),
@@ -67,7 +83,8 @@ def train(texts: list[str | None], labels: list[int], seed: int = 5,
     vectors = draw.normal(0, 0.1, (buckets, DIMENSIONS)).astype(np.float32)
     layer = draw.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
     offset = np.zeros(2, np.float32)
-    rows = [text_features(t, buckets) for t in texts]
+    known: dict[bytes, list[int]] = {}
+    rows = [text_features(t, buckets, known) for t in texts]
     steps, done = EPOCHS * len(rows), 0
     for _ in range(EPOCHS):
         for i in draw.permutation(len(rows)):
@@ -106,7 +123,9 @@ class Scorer(dict):
     def score(self, text: str | None) -> float:
         """Probability of label 1; a text without words has the offset's."""
         words = text.encode().split() if text else []
-        mean = sum(map(self.__getitem__, words)) / len(words) if words else 0.0
+        mean = (sum(map(self.__getitem__, words))
+                + repeats(words) * float(self.pull[REPEAT])
+                ) / (len(words) + PRIOR_WORDS)
         return float(1 / (1 + np.exp(-np.clip(mean + self.offset, -50, 50))))
 
 
