@@ -57,10 +57,11 @@ def _cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     An anchor of very many documents, such as one in a common line, would
     gather their varying surroundings in one shard.  Its windows go out one
-    by one under their own hash instead, so only equal ones meet.
+    by one under their own hash instead, so only equal ones meet.  A phrase
+    that a document repeats is one row with all its places.
     """
     for batch in batches:
-        rows = []
+        rows: dict[tuple, list[int]] = {}
         for key, text, shared, crowded in zip(
                 batch["doc_id"], batch["text"], batch["shared"],
                 batch["crowded"]):
@@ -77,9 +78,11 @@ def _cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if alone[a]:
                     shard = int(mix(window_hashes(
                         word_hashes(phrase), WINDOW)).view(np.int64)[0])
-                rows.append((shard, key, a, b" ".join(phrase).decode()))
-        yield pd.DataFrame(rows, columns=["shard", "doc_id", "start",
-                                          "phrase"])
+                rows.setdefault((shard, key, b" ".join(phrase)), []).append(a)
+        yield pd.DataFrame(
+            [(shard, key, places, phrase.decode())
+             for (shard, key, phrase), places in rows.items()],
+            columns=["shard", "doc_id", "places", "phrase"])
 
 
 class Letters(dict):
@@ -92,35 +95,48 @@ class Letters(dict):
         return letter
 
 
+def _merged(places, ranges: list[tuple[int, int]]
+            ) -> Iterator[tuple[int, int]]:
+    """Ranges of a phrase moved to each of its places, joined where they
+    touch."""
+    a = b = -1
+    for begin, end in sorted((int(p) + r[0], int(p) + r[1])
+                             for p in places for r in ranges):
+        if begin > b:
+            if b >= 0:
+                yield a, b
+            a = begin
+        b = max(b, end)
+    yield a, b
+
+
 def _covered(rows: pd.DataFrame, first: dict[str, int], letters: Letters
              ) -> pd.DataFrame:
     """Stretches of the phrases in ``rows`` (sorted by doc_id) whose windows
-    an earlier document has.  ``first`` keeps each window's first document."""
-    phrases = ["".join(map(letters.__getitem__, p.split(" ")))
-               for p in rows["phrase"]]
-    keys, starts = rows["doc_id"].tolist(), rows["start"].tolist()
+    an earlier document has.  ``first`` keeps the first document of each
+    phrase and window.  A phrase met before is covered from end to end; only
+    new ones are searched for windows they share with others."""
+    out, fresh = [], []
     automaton = ahocorasick.Automaton()
-    for key, phrase in zip(keys, phrases):
+    for key, places, text in zip(rows["doc_id"].tolist(), rows["places"],
+                                 rows["phrase"]):
+        if first.setdefault(text, key) < key:
+            whole = [(0, text.count(" ") + 1)]
+            out += [(key, a, b) for a, b in _merged(places, whole)]
+            continue
+        phrase = "".join(map(letters.__getitem__, text.split(" ")))
+        fresh.append((key, places, phrase))
         for i in range(len(phrase) - WINDOW + 1):
             window = phrase[i:i + WINDOW]
             if first.setdefault(window, key) < key:
                 automaton.add_word(window, first[window])
-    out = []
     if len(automaton):
         automaton.make_automaton()
-        for key, start, phrase in zip(keys, starts, phrases):
-            a = b = -1
-            for end, owner in automaton.iter(phrase):
-                if owner >= key:
-                    continue
-                begin = end + 1 - WINDOW
-                if begin > b:
-                    if b >= 0:
-                        out.append((key, start + a, start + b))
-                    a = begin
-                b = end + 1
-            if b >= 0:
-                out.append((key, start + a, start + b))
+        for key, places, phrase in fresh:
+            found = [(end + 1 - WINDOW, end + 1)
+                     for end, owner in automaton.iter(phrase) if owner < key]
+            if found:
+                out += [(key, a, b) for a, b in _merged(places, found)]
     return pd.DataFrame(out, columns=["doc_id", "a", "b"])
 
 
@@ -197,7 +213,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                   F.collect_list(F.when(F.col("n") > CROWDED, F.col("anchor")))
                   .alias("crowded")))
     phrases = texts.join(shared, "doc_id").mapInPandas(
-        _cut_phrases, "shard long, doc_id long, start int, phrase string")
+        _cut_phrases, "shard long, doc_id long, places array<int>, phrase string")
     covered = (phrases.repartition("shard")
                .sortWithinPartitions("shard", "doc_id")
                .mapInPandas(_search_shards, "doc_id long, a int, b int"))
