@@ -10,7 +10,6 @@ parts in key order with the number of ids before each.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,33 +31,67 @@ CACHE_CHARS = 64
 END_ID = 2
 
 
-class Encoder(dict):
-    """Encodes texts to the bytes of their ids, one space-led unit at a time.
+class UnevenSpace(Exception):
+    """A text with white space that does not separate just two words."""
 
-    Byte-level pre-tokenisation always starts a new token at a single space
-    between two other characters, so a text may be cut there, and a unit met
-    before need not be encoded again.
+
+class Pieces(dict):
+    """Ids, as bytes, of what stands between two spaces, with ``lead`` put
+    before it; remembers what it has met, up to a fixed number."""
+
+    def __init__(self, encode, lead: str, follow: dict | None = None):
+        super().__init__()
+        self.encode, self.lead = encode, lead
+        self.follow = self if follow is None else follow
+
+    def __missing__(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise UnevenSpace
+        line, broken, rest = piece.partition("\n")
+        if broken:
+            if line[-1].isspace() or rest[0].isspace():
+                raise UnevenSpace
+            ids = self[line] + self.encode("\n") + self.follow[rest]
+        elif piece[-1] in ".," and "a" <= piece[-2:-1] <= "z":
+            ids = self[piece[:-1]] + self.follow[piece[-1]]
+        else:
+            ids = self.encode(self.lead + piece)
+        if len(piece) <= CACHE_CHARS:
+            if len(self) >= CACHE_ENTRIES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
+class Encoder:
+    """Encodes whole texts to the bytes of their ids.
+
+    Byte-level pre-tokenisation always starts a new token at a single space or
+    line break between two other characters, after such a line break, and
+    between a letter and a comma or full stop.  A text may be cut there, and a
+    piece met before need not be encoded again.  Texts with other white space
+    are encoded in one go.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = id_type(self.tokenizer)
-        self.cut = re.compile(r"(?<=\S)(?= \S)").split
+        self.first = Pieces(self.whole, "")
+        self.later = Pieces(self.whole, " ", self.first)
 
-    def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(
-            unit, add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(unit) <= CACHE_CHARS:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[unit] = ids
-        return ids
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(
+            text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.cut(text)))
+        head, *rest = text.split(" ")
+        try:
+            return self.first[head] + b"".join(
+                map(self.later.__getitem__, rest))
+        except UnevenSpace:
+            return self.whole(text)
 
 
 def id_type(tokenizer: Tokenizer) -> str:
