@@ -22,7 +22,7 @@ from seam.session import run_dir
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
-ROWS_PER_GROUP = 50_000
+ROWS_PER_GROUP = 4_000
 FAN_IN = 1_000
 MAX_SOURCES = 100_000
 

@@ -168,7 +168,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame,
         for texts in batches:
             yield texts.map(scorer.score).astype("float64")
 
-    return docs.withColumn(name, scored(F.col("text")))
+    # A deterministic function would run again for each filter on the score.
+    return docs.withColumn(name, scored.asNondeterministic()(F.col("text")))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
