@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seam.plans.detections import select_primary
 from seam.plans.requests import parse_requests
+from seam.session import run_dir
 from seam.sources.sinks import write_table
 from seam.sources.tables import read_table
 
@@ -65,7 +66,10 @@ def event_log(events: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def daily_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_log(read_table(spark, data_dir, "attribute_events"))
+    """Store the event log by local day and return it."""
+    log = event_log(read_table(spark, data_dir, "attribute_events"))
+    path = write_event_log(log, run_dir(spark, "event-log"))
+    return spark.read.schema(log.schema).parquet(path).select(log.columns)
 
 
 def write_event_log(log: DataFrame, path: str) -> str:

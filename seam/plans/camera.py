@@ -139,7 +139,7 @@ def ordered_votes(votes: DataFrame) -> DataFrame:
     (ts, seq)), window = (p - 1) div 5 and n = p - 5 * window.  Positions
     come from range-partitioned ranks, so a track holding a large share of
     votes is spread over several tasks."""
-    v = votes.dropDuplicates(["seq"]).where(
+    v = votes.dropDuplicates(["track_id", "seq"]).where(
         F.col("age").isNotNull() & F.col("gender").isNotNull())
     ranked = ranks_within(v, ["track_id"], ["ts", "seq"], "p")
     w = F.floor((F.col("p") - 1) / VOTE_WINDOW).cast("int")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seam.functions.text import null_if_missing, trim_spaces
+from seam.session import run_dir
 from seam.sources.sinks import write_table
 from seam.sources.tables import read_table
 
@@ -40,7 +41,15 @@ def clean_catalog(garments: DataFrame) -> DataFrame:
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned catalog: one row per id, missing spellings as NULL."""
+    """Store the cleaned catalog, one row per id with missing spellings as
+    NULL, partitioned by segment, and return it."""
+    catalog = cleaned_catalog(spark, data_dir)
+    path = write_catalog(catalog, run_dir(spark, "catalog"))
+    return spark.read.schema(catalog.schema).parquet(path).select(
+        catalog.columns)
+
+
+def cleaned_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_catalog(read_table(spark, data_dir, "garments"))
 
 
@@ -96,7 +105,7 @@ def category_shares(catalog: DataFrame) -> DataFrame:
 
 def category_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares within each segment of the cleaned catalog."""
-    return category_shares(catalog_ingest(spark, data_dir))
+    return category_shares(cleaned_catalog(spark, data_dir))
 
 
 def one_hot(df: DataFrame, columns: list[str], key: str = "id",
@@ -127,6 +136,6 @@ def one_hot(df: DataFrame, columns: list[str], key: str = "id",
 
 
 def one_hot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hot category, texture and style folder of the raw catalog rows."""
-    garments = read_table(spark, data_dir, "garments")
-    return one_hot(garments, ["category", "texture", "style_folder"])
+    """One-hot category, texture and style folder of the cleaned catalog."""
+    return one_hot(cleaned_catalog(spark, data_dir),
+                   ["category", "texture", "style_folder"])

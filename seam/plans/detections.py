@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seam.functions.garments import BOTTOM_CLASSES, class_name
 from seam.functions.geometry import iou
 from seam.operators.ranking import top_k_per_group
+from seam.session import run_dir
 from seam.sources.sinks import write_table
 from seam.sources.tables import read_table
 
@@ -66,8 +67,12 @@ def _valid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_label_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, distinct detector label lines with corner and pixel boxes."""
-    return _valid_labels(spark, data_dir)
+    """Store valid, distinct detector label lines with corner and pixel boxes
+    and, apart, invalid lines with the reason; return the valid ones."""
+    path = run_dir(spark, "box-labels")
+    write_box_labels(*validate_box_labels(
+        read_table(spark, data_dir, "box_labels")), path)
+    return spark.read.parquet(f"{path}/boxes")
 
 
 def write_box_labels(valid: DataFrame, quarantine: DataFrame, path: str

@@ -50,7 +50,11 @@ def rejection_reasons(users: DataFrame) -> DataFrame:
 
 
 def registry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejection_reasons(_registry(spark, data_dir))
+    """Check every registry row, and store rejected ones with their reasons."""
+    users = _registry(spark, data_dir)
+    checked = rejection_reasons(users)
+    write_rejections(users, checked, run_dir(spark, "registry-rejections"))
+    return checked
 
 
 def write_rejections(users: DataFrame, checked: DataFrame, path: str) -> str:

@@ -92,8 +92,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files: int = 1) -> DataFrame:
     """Read one raw table as a stream of parquet files with its declared
-    schema (streaming sources never infer schemas)."""
+    schema (streaming sources never infer schemas).  The last letter is a
+    pattern because a stream takes a table stored as one file only by pattern;
+    it matches a folder of part files just as well."""
     return (spark.readStream.schema(SCHEMAS[name])
             .option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir))
+            .parquet(f"{table_path(data_dir, name)[:-1]}[t]"))

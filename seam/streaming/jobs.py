@@ -173,7 +173,7 @@ def _votes(key, batches: Iterator[pd.DataFrame], state: GroupState):
     if state.hasTimedOut:
         state.remove()
         return
-    pdf = pd.concat(list(batches)).drop_duplicates(["seq"])
+    pdf = pd.concat(list(batches)).drop_duplicates(["track_id", "seq"])
     pdf = pdf.sort_values(["track_id", "ts_us", "seq"])
     tracks = json.loads(state.get[0]) if state.exists else {}
     out = []

@@ -183,14 +183,16 @@ def test_pixel_jobs_match_numpy(spark):
 def test_one_hot_round_trip(spark):
     d = data_dir("odd")
     out = catalog.one_hot_attributes(spark, d)
-    cat_cols = [c for c in out.columns if c.startswith("category=")]
-    raw = read_table(spark, d, "garments")
-    assert out.count() == raw.count()
-    for r, g in zip(out.orderBy("id").select(cat_cols).collect(),
-                    raw.orderBy("id").select("category").collect()):
-        hot = [c.split("=", 1)[1] for c in cat_cols if r[c] == 1]
-        want = [] if g["category"] in (None, "-1") else [g["category"]]
-        assert hot == want
+    clean = {r["id"]: r for r in catalog.cleaned_catalog(spark, d).collect()}
+    rows = out.collect()
+    assert sorted(r["id"] for r in rows) == sorted(clean)
+    for name in ("category", "texture"):
+        own = [c for c in out.columns if c.startswith(f"{name}=")]
+        assert all(c == c.strip() and c != f"{name}=" for c in own)
+        for r in rows:
+            value = clean[r["id"]][name]
+            assert [c.split("=", 1)[1] for c in own if r[c] == 1] == (
+                [] if value is None else [value])
 
 
 def test_classifiers_learn(spark):

@@ -144,9 +144,9 @@ def test_track_consensus_equals_python(spark):
            camera.track_consensus(spark, data_dir("odd")).collect()}
     seen, by_track = set(), {}
     for r in sorted(votes.collect(), key=lambda r: (r["ts"], r["seq"])):
-        if r["seq"] in seen or r["age"] is None or r["gender"] is None:
+        if (r["track_id"], r["seq"]) in seen or r["age"] is None or r["gender"] is None:
             continue
-        seen.add(r["seq"])
+        seen.add((r["track_id"], r["seq"]))
         by_track.setdefault(r["track_id"], []).append(r)
     assert len(got) == sum((len(v) + 4) // 5 for v in by_track.values())
     for t, rows in by_track.items():
