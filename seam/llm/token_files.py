@@ -31,6 +31,14 @@ CACHE_CHARS = 64
 END_ID = 2
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: printable
+    ones stand for themselves, and the others take what follows letter 255."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class UnevenSpace(Exception):
     """A text with white space that does not separate just two words."""
 
@@ -78,8 +86,18 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = id_type(self.tokenizer)
-        self.first = Pieces(self.whole, "")
-        self.later = Pieces(self.whole, " ", self.first)
+        self.letters = _byte_letters()
+        self.first = Pieces(self.piece, "")
+        self.later = Pieces(self.piece, " ", self.first)
+
+    def piece(self, text: str) -> bytes:
+        """Ids of a piece.  Letters, after a space or not, are one word to the
+        pre-tokeniser, so its merges can be asked for at once."""
+        if not text.lstrip(" ").isalpha():
+            return self.whole(text)
+        word = text.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)],
+                        self.dtype).tobytes()
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(
