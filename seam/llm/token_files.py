@@ -53,10 +53,12 @@ class Pieces(dict):
         self.follow = self if follow is None else follow
 
     def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
+        if piece.isalpha():
+            ids = self.encode(self.lead + piece)
+        elif not piece or piece[0].isspace() or piece[-1].isspace():
             raise UnevenSpace
-        line, broken, rest = piece.partition("\n")
-        if broken:
+        elif "\n" in piece:
+            line, _, rest = piece.partition("\n")
             if line[-1].isspace() or rest[0].isspace():
                 raise UnevenSpace
             ids = self[line] + self.encode("\n") + self.follow[rest]
@@ -87,6 +89,9 @@ class Encoder:
         self.tokenizer.no_padding()
         self.dtype = id_type(self.tokenizer)
         self.letters = _byte_letters()
+        self.merge = self.tokenizer.model.tokenize
+        self.id_bytes = [np.array(i, self.dtype).tobytes() for i in range(
+            self.tokenizer.get_vocab_size())]
         self.first = Pieces(self.piece, "")
         self.later = Pieces(self.piece, " ", self.first)
 
@@ -95,9 +100,9 @@ class Encoder:
         pre-tokeniser, so its merges can be asked for at once."""
         if not text.lstrip(" ").isalpha():
             return self.whole(text)
-        word = text.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)],
-                        self.dtype).tobytes()
+        word = (text.replace(" ", self.letters[32]) if text.isascii() else
+                text.encode().decode("latin-1").translate(self.letters))
+        return b"".join([self.id_bytes[t.id] for t in self.merge(word)])
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(
