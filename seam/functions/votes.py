@@ -1,5 +1,4 @@
-"""The per-track age and gender vote estimate, as JVM-side array
-expressions (batch) and as plain Python (streaming state)."""
+"""The per-track age and gender vote estimate, as array expressions."""
 
 from __future__ import annotations
 
@@ -45,35 +44,3 @@ def age_estimate(ages: Column) -> Column:
     return (F.when(n.isin(1, 2, 4), mode.cast("double"))
             .when(is221, (2 * c221 + _damped(single, c221)) / 3.0)
             .otherwise(dmean))
-
-
-def py_mode_first(xs: list) -> object:
-    best, best_count = None, -1
-    for x in xs:
-        c = xs.count(x)
-        if c > best_count:
-            best, best_count = x, c
-    return best
-
-
-def py_age_estimate(ages: list[int]) -> float:
-    """Plain-Python twin of :func:`age_estimate`, for streaming state."""
-    n = len(ages)
-    mode = py_mode_first(ages)
-    if n in (1, 2, 4):
-        return float(mode)
-
-    def damped(a, c):
-        return a * (1 - abs(c - a) / 100.0)
-
-    counts = [ages.count(a) for a in ages]
-    if n == 5 and counts.count(2) == 4:
-        reps = []
-        for a, k in zip(ages, counts):
-            if k == 2 and a not in reps:
-                reps.append(a)
-        c = round((reps[0] + reps[1]) / 2.0)
-        single = ages[counts.index(1)]
-        return (2 * c + damped(single, c)) / 3.0
-    c = mode if max(counts) > 1 else sorted(ages)[(n - 1) // 2]
-    return sum(damped(a, c) for a in ages) / n

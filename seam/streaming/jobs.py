@@ -1,16 +1,10 @@
-"""Stateful stream operators and the jobs that run them.
-
-Each operator keeps a small state per key with ``applyInPandasWithState``
-(the per-key logic is ordered and depends on earlier decisions, which no
-built-in aggregation expresses).  Where keys are many (tracks, request
-slots), they are grouped into hash buckets and each bucket's state holds its
-keys' states, so a micro-batch makes one Python call per bucket.  Within a
-micro-batch a key's rows are visited in event order; state carries what
-matters across batches: the last kept frame time, the current attribute
-values, the current vote window.  A key is evicted once the event-time
-watermark passes its last event by the idle timeout.  The watermark delay
-is long (days), so rows are visited when they arrive rather than dropped as
-late.
+"""Stream operators over camera and attribute events, and the jobs that run
+them.
+
+Votes and attribute events are worked out from each key's whole history (see
+``histories``).  The frame throttle and the latest-message operator hold one
+small record per camera; cameras are few, so that state is never released.  No
+operator has an event-time watermark: nothing is dropped as late.
 """
 
 from __future__ import annotations
@@ -23,45 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from seam.functions.votes import py_age_estimate, py_mode_first
+from seam.functions.votes import age_estimate, mode_first
+from seam.plans.attributes import gather_attributes
+from seam.plans.camera import VOTE_WINDOW
 from seam.session import run_dir
 from seam.sources.tables import stream_table
+from seam.streaming.histories import read_latest, run_histories
 from seam.streaming.runner import read_results, run_available
 
-# A key is evicted once the watermark passes its last event by this much.
-IDLE_TIMEOUT_MS = 60 * 60 * 1000
-# Event-time watermark delay.  Rows are only late once the stream has moved
-# this far past them, so in practice nothing is dropped.
-LATE_DELAY = "7 days"
 FRAME_FPS = 90
 
 
-def _set_idle_timeout(state: GroupState, last_event_ms: int) -> None:
-    """Event-time idle timeout; it must lie after the current watermark."""
-    wm = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(int(last_event_ms) + IDLE_TIMEOUT_MS,
-                                  wm + 1))
-
-
 # ---------------------------------------------------------------- throttle
 
 def _throttle(fps: int):
     gap_us = 1_000_000 / fps
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches))
-        pdf = pdf.drop_duplicates(["seq"]).sort_values(["ts_us", "seq"])
-        last = state.get[0] if state.exists else None
-        kept = []
+        pdf = pd.concat(list(batches)).sort_values(["ts_us", "seq"])
+        before = state.get[0] if state.exists else None
+        last, kept = None, []
         for ts, seq, ts_value in zip(pdf["ts_us"], pdf["seq"], pdf["ts"]):
-            if last is None or ts - last > gap_us:
+            # A late frame lies before the last one kept by earlier batches.
+            if ((last is None or ts - last > gap_us)
+                    and (before is None or abs(ts - before) > gap_us)):
                 kept.append((key[0], seq, ts_value))
                 last = ts
-        state.update((int(last),))
-        _set_idle_timeout(state, last // 1000)
+        newest = [int(t) for t in (before, last) if t is not None]
+        state.update((max(newest),))
         if kept:
             yield pd.DataFrame(kept, columns=["camera", "seq", "ts"])
     return step
@@ -69,14 +52,17 @@ def _throttle(fps: int):
 
 def throttle_stream(frames: DataFrame, fps: int = FRAME_FPS) -> DataFrame:
     """Per camera, pass a frame only when more than 1/fps s has passed since
-    the last passed frame (state: last passed time)."""
-    return (frames.withWatermark("ts", LATE_DELAY)
-            .select("camera", "seq", "ts",
-                          F.unix_micros("ts").alias("ts_us"))
+    the last passed frame (state: last passed time).
+
+    A late frame passes if it is that far from the frames passed with it and
+    from the last one passed before; frames passed earlier are not recalled.
+    """
+    return (frames.where("ts is not null")
+            .dropDuplicates(["camera", "seq"])
+            .select("camera", "seq", "ts", F.unix_micros("ts").alias("ts_us"))
             .groupBy("camera").applyInPandasWithState(
                 _throttle(fps), "camera string, seq long, ts timestamp",
-                "last_us long", "append",
-                GroupStateTimeout.EventTimeTimeout))
+                "last_us long", "append", GroupStateTimeout.NoTimeout))
 
 
 def frame_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,149 +75,78 @@ def frame_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- attributes
 
-ATTRIBUTES = ("style", "texture", "detail")
-
+SLOT = ["request_id", "slot"]
 
-# Request slots are grouped into this many state keys, so a micro-batch
-# makes one Python call per bucket instead of one per slot.
-SLOT_BUCKETS = 256
 
-
-def _gather(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches)).sort_values(
-        ["request_id", "slot", "ts_us", "seq"])
-    slots = json.loads(state.get[0]) if state.exists else {}
-    out = []
-    for (request_id, slot), g in pdf.groupby(["request_id", "slot"],
-                                             sort=False):
-        name = f"{request_id}|{slot}"
-        done, current, seen, _ = slots.get(name, [False, {}, [], 0])
-        seen = set(seen)
-        for row in g.itertuples(index=False):
-            if done:
-                break
-            delivery = f"{row.ts_us}|{row.attribute}|{row.value}"
-            if delivery in seen:
-                continue
-            seen.add(delivery)
-            current[row.attribute] = row.value
-            if all(current.get(a) for a in ATTRIBUTES):
-                done = True
-                out.append((int(request_id), slot, row.ts, current["style"],
-                            current["texture"], current["detail"]))
-        slots[name] = [done, current, sorted(seen),
-                       int(g["ts_us"].max()) // 1000]
-    # Per-slot idle eviction inside the bucket.
-    wm = state.getCurrentWatermarkMs()
-    slots = {k: v for k, v in slots.items()
-             if v[3] + IDLE_TIMEOUT_MS >= wm}
-    state.update((json.dumps(slots),))
-    _set_idle_timeout(state, max(v[3] for v in slots.values())
-                      if slots else int(pdf["ts_us"].max()) // 1000)
-    if out:
-        yield pd.DataFrame(out, columns=["request_id", "slot", "completed_at",
-                                         *ATTRIBUTES])
+def _slot_records(slots: DataFrame) -> DataFrame:
+    """The record of each slot, empty where the slot is not complete: it
+    withdraws what may have been written before."""
+    records = gather_attributes(slots.select(*SLOT, F.inline("events")))
+    return slots.select(*SLOT).join(records, SLOT, "left")
 
 
-def gather_stream(events: DataFrame) -> DataFrame:
+def gather_stream(events: DataFrame, out: str) -> DataFrame:
     """One record per request slot once style, texture and detail are all
-    known and non-empty (state per slot: current values and deliveries
-    seen, kept under a bucket of slots and evicted when idle)."""
-    return (events.withWatermark("ts", LATE_DELAY)
-            .select(F.pmod(F.xxhash64("request_id", "slot"),
-                           F.lit(SLOT_BUCKETS)).alias("bucket"),
-                    "request_id", "slot", "ts", "seq", "attribute",
-                    "value", F.unix_micros("ts").alias("ts_us"))
-            .groupBy("bucket").applyInPandasWithState(
-                _gather,
-                "request_id long, slot string, completed_at timestamp, "
-                "style string, texture string, detail string",
-                "slots string", "append",
-                GroupStateTimeout.EventTimeTimeout))
+    known and non-empty.  Late events correct or withdraw a written record."""
+    run_histories(events, out, SLOT, _slot_records)
+    return read_latest(
+        events.sparkSession, out, SLOT,
+        "request_id long, slot string, completed_at timestamp, style string, "
+        "texture string, detail string").where("completed_at is not null")
 
 
 def attribute_gather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "attribute_gather_stream")
-    run_available(gather_stream(stream_table(spark, data_dir,
-                                             "attribute_events")), out)
-    return read_results(spark, out, ["request_id", "slot", "completed_at",
-                                     *ATTRIBUTES])
+    """Attribute records of all request slots, run as a stream to
+    completion."""
+    return gather_stream(stream_table(spark, data_dir, "attribute_events"),
+                         run_dir(spark, "attribute_gather_stream"))
 
 
 # ---------------------------------------------------------------- votes
 
-# Tracks are grouped into this many state keys; each key holds the state of
-# its tracks, so a micro-batch makes one Python call per bucket instead of
-# one per track.
-VOTE_BUCKETS = 256
-
-
-def _votes(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches)).drop_duplicates(["track_id", "seq"])
-    pdf = pdf.sort_values(["track_id", "ts_us", "seq"])
-    tracks = json.loads(state.get[0]) if state.exists else {}
-    out = []
-    for track_id, g in pdf.groupby("track_id", sort=False):
-        p, ages, genders, _ = tracks.get(str(track_id), [0, [], [], 0])
-        for seq, age, gender in zip(g["seq"], g["age"], g["gender"]):
-            if len(ages) == 5:
-                ages, genders = [], []
-            p += 1
-            ages.append(int(age))
-            genders.append(gender)
-            out.append((int(track_id), int(seq), (p - 1) // 5, len(ages),
-                        py_mode_first(genders), py_age_estimate(ages)))
-        tracks[str(track_id)] = [p, ages, genders,
-                                 int(g["ts_us"].max()) // 1000]
-    # Per-track idle eviction inside the bucket.
-    wm = state.getCurrentWatermarkMs()
-    tracks = {t: v for t, v in tracks.items()
-              if v[3] + IDLE_TIMEOUT_MS >= wm}
-    state.update((json.dumps(tracks),))
-    _set_idle_timeout(state, max(v[3] for v in tracks.values())
-                      if tracks else int(pdf["ts_us"].max()) // 1000)
-    if out:
-        yield pd.DataFrame(out, columns=["track_id", "seq", "window", "n",
-                                         "gender", "age_estimate"])
-
-
-def vote_stream(votes: DataFrame) -> DataFrame:
+def _new_estimates(tracks: DataFrame) -> DataFrame:
+    """Estimates from each track's first new vote on; those before it stand."""
+    now = F.array_max(F.col("events.arrived"))
+    ordered = tracks.select("track_id", now.alias("now"), F.array_sort(
+        F.transform("events", lambda e: F.struct(
+            e["ts"].alias("ts"), e["seq"].alias("seq"), e["age"].alias("age"),
+            e["gender"].alias("gender"), e["arrived"].alias("arrived"))))
+        .alias("all"))
+    # A vote delivered again stands right behind its first delivery.
+    votes = ordered.select("track_id", "now", F.filter(
+        "all", lambda e, i: (i == 0) | (
+            e["seq"] != F.get("all", i - 1)["seq"])).alias("votes"))
+    first_new = F.array_min(F.transform(
+        "votes", lambda v, i: F.when(v["arrived"] == F.col("now"), i)))
+    window = F.floor(F.col("i") / VOTE_WINDOW).cast("int")
+    n = F.col("i") % VOTE_WINDOW + 1
+    return (votes.withColumn("i", F.explode(F.sequence(
+        first_new, F.size("votes") - 1)))
+        .select("track_id", F.get("votes", F.col("i"))["seq"].alias("seq"),
+                window.alias("window"), n.cast("int").alias("n"),
+                F.slice("votes", window * VOTE_WINDOW + 1, n).alias("v"))
+        .select("track_id", "seq", "window", "n",
+                mode_first(F.col("v.gender")).alias("gender"),
+                age_estimate(F.col("v.age")).alias("age_estimate")))
+
+
+def vote_stream(votes: DataFrame, out: str) -> DataFrame:
     """Per track, a gender and age estimate after every vote, restarting
-    after each fifth vote (state per track: position and the open window,
-    kept under a bucket of tracks and evicted when idle)."""
-    usable = votes.withWatermark("ts", LATE_DELAY).where(
-        F.col("age").isNotNull() & F.col("gender").isNotNull())
-    return (usable.select(
-        F.pmod(F.xxhash64("track_id"), F.lit(VOTE_BUCKETS)).alias("bucket"),
-        "track_id", "seq", "ts", "age", "gender",
-        F.unix_micros("ts").alias("ts_us"))
-        .groupBy("bucket").applyInPandasWithState(
-            _votes,
-            "track_id long, seq long, window int, n int, gender string, "
-            "age_estimate double",
-            "tracks string", "append",
-            GroupStateTimeout.EventTimeTimeout))
-
-
-def _publish_json(batch: DataFrame, path: str) -> None:
-    batch.select(F.to_json(F.struct(*batch.columns)).alias("value")) \
-        .write.mode("overwrite").text(path)
+    after each fifth vote.  Each estimate is published as a JSON message, again
+    only if a late vote may have changed it."""
+    usable = votes.where("age is not null and gender is not null").select(
+        "track_id", "ts", "seq", "age", "gender")
+    run_histories(usable, out, ["track_id"], _new_estimates, publish=True)
+    return read_latest(
+        votes.sparkSession, out, ["track_id", "seq"],
+        "track_id long, seq long, window int, n int, gender string, "
+        "age_estimate double")
 
 
 def track_vote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vote estimates as a stream; every estimate is also published as a
-    JSON message."""
-    out = run_dir(spark, "track_vote_stream")
-    run_available(vote_stream(stream_table(spark, data_dir, "face_votes")),
-                  out, extra=_publish_json)
-    return read_results(spark, out, ["track_id", "seq", "window", "n",
-                                     "gender", "age_estimate"])
+    """Estimates after all votes, run as a stream to completion."""
+    return vote_stream(stream_table(spark, data_dir, "face_votes"),
+                       run_dir(spark, "track_vote_stream"))
 
 
 # ---------------------------------------------------------------- messages
@@ -249,11 +164,10 @@ def explode_tracks(messages: DataFrame) -> DataFrame:
 
 def track_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track messages read as a stream with a declared schema; repeated
-    (camera, seq) messages are dropped within the watermark."""
+    (camera, seq) messages count once, however late."""
     out = run_dir(spark, "track_message_ingest")
     msgs = (stream_table(spark, data_dir, "track_messages")
-            .withWatermark("ts", LATE_DELAY)
-            .dropDuplicatesWithinWatermark(["camera", "seq"]))
+            .dropDuplicates(["camera", "seq"]))
     run_available(explode_tracks(msgs), out)
     return read_results(spark, out, ["camera", "seq", "ts", "pos",
                                      "track_id", "x1", "y1", "x2", "y2"])
@@ -301,9 +215,6 @@ def stream_frame_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- as-of
 
 def _latest(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    if state.hasTimedOut:
-        state.remove()
-        return
     pdf = pd.concat(list(batches)).sort_values(["ts_us", "kind", "seq"])
     if state.exists:
         ts_us, seq, ids = state.get
@@ -322,7 +233,6 @@ def _latest(key, batches: Iterator[pd.DataFrame], state: GroupState):
                         len(latest[2]), latest[2]))
     if latest is not None:
         state.update((latest[0], latest[1], json.dumps(latest[2])))
-    _set_idle_timeout(state, int(pdf["ts_us"].max()) // 1000)
     if out:
         yield pd.DataFrame(out, columns=[
             "camera", "frame_seq", "frame_ts", "message_seq", "message_ts",
@@ -334,10 +244,10 @@ def latest_tracks_stream(frames: DataFrame, messages: DataFrame
     """Each arriving frame with the latest track message of its camera at or
     before it (state: that message).  Frames and messages are one tagged
     stream; messages sort before frames at equal times."""
-    m = messages.dropDuplicatesWithinWatermark(["camera", "seq"]).select(
+    m = messages.dropDuplicates(["camera", "seq"]).select(
         "camera", "ts", "seq", F.lit(0).alias("kind"),
         F.transform("tracks", lambda t: t["id"]).alias("track_ids"))
-    f = frames.dropDuplicatesWithinWatermark(["camera", "seq"]).select(
+    f = frames.dropDuplicates(["camera", "seq"]).select(
         "camera", "ts", "seq", F.lit(1).alias("kind"),
         F.lit(None).cast("array<bigint>").alias("track_ids"))
     both = m.unionByName(f).withColumn("ts_us", F.unix_micros("ts"))
@@ -347,16 +257,14 @@ def latest_tracks_stream(frames: DataFrame, messages: DataFrame
         "message_seq long, message_ts timestamp, n_tracks int, "
         "track_ids array<bigint>",
         "ts_us long, seq long, track_ids string",
-        "append", GroupStateTimeout.EventTimeTimeout)
+        "append", GroupStateTimeout.NoTimeout)
 
 
 def stream_latest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames paired with their latest track message, run as two streams."""
     out = run_dir(spark, "stream_latest_tracks")
-    frames = stream_table(spark, data_dir, "camera_frames") \
-        .withWatermark("ts", LATE_DELAY)
-    msgs = stream_table(spark, data_dir, "track_messages") \
-        .withWatermark("ts", LATE_DELAY)
+    frames = stream_table(spark, data_dir, "camera_frames")
+    msgs = stream_table(spark, data_dir, "track_messages")
     run_available(latest_tracks_stream(frames, msgs), out)
     return read_results(spark, out, ["camera", "frame_seq", "frame_ts",
                                      "message_seq", "message_ts", "n_tracks",

@@ -138,7 +138,7 @@ def test_append_ids_continue(spark, work_dir):
 
 
 def test_track_consensus_equals_python(spark):
-    from seam.functions.votes import py_age_estimate, py_mode_first
+    from helpers import py_age_estimate, py_mode_first
     votes = read_table(spark, data_dir("odd"), "face_votes")
     got = {(r["track_id"], r["window"]): r for r in
            camera.track_consensus(spark, data_dir("odd")).collect()}

@@ -1,6 +1,7 @@
 """Streams against their batch twins, including a stop and resume from the
 checkpoint between two arriving files."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from seam.plans import attributes, camera
 from seam.sources.tables import SCHEMAS, read_table
-from seam.streaming import jobs
+from seam.streaming import histories, jobs
 from seam.streaming.runner import read_results, run_available
 
 
@@ -40,21 +41,80 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+VOTE = ["track_id", "seq", "window", "n", "gender", "age_estimate"]
+
+
 def test_vote_stream_resumes_without_repeats(spark, work_dir):
     src, arrive_later = _split_table(spark, "face_votes", "sf0.001")
     out = f"{work_dir}/votes"
-    run_available(jobs.vote_stream(_stream(spark, src, "face_votes")), out)
-    first = read_results(spark, out, ["seq"]).count()
+
+    def run():
+        return _rows(jobs.vote_stream(_stream(spark, src, "face_votes"), out),
+                     VOTE)
+    first = run()
     arrive_later()
-    run_available(jobs.vote_stream(_stream(spark, src, "face_votes")), out)
-    cols = ["track_id", "seq", "window", "n", "gender", "age_estimate"]
-    got = _rows(read_results(spark, out, cols), cols)
+    got = run()
     want = _rows(camera.track_vote_estimates(spark, data_dir("sf0.001")),
-                 cols)
-    assert 0 < first < len(got)
+                 VOTE)
+    assert 0 < len(first) < len(got)
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:5] == w[:5] and g[5] == pytest.approx(w[5])
+    assert spark.read.text(f"{out}/messages").count() == len(want)
+
+
+def _arrive(spark, src, name, rows):
+    """Write each list of rows as a file of its own, in that order."""
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, SCHEMAS[name]).coalesce(1).write.parquet(
+            f"{src}/{i}")
+
+
+def test_late_and_repeated_votes(spark, work_dir, monkeypatch):
+    """A vote a month late is counted in its place, one sent again is not
+    counted, tracks may share a seq, and released state changes nothing."""
+    def vote(track, day, seq, age):
+        return (track, "cam", dt.datetime(2024, 3, day), seq, age, "f")
+    src, out = tempfile.mkdtemp(prefix="late-"), f"{work_dir}/late-votes"
+    monkeypatch.setattr(histories, "PERIOD", "1 second")
+    monkeypatch.setattr(histories, "RELEASE_AFTER", "0 seconds")
+    _arrive(spark, src, "face_votes", [
+        [vote(1, 31, 5, 30), vote(2, 31, 5, 40)],
+        [vote(1, 31, 5, 30)],
+        [vote(1, 1, 2, 20), vote(3, 1, 5, 50)]])
+    for _ in range(2):
+        got = _rows(jobs.vote_stream(_stream(spark, src, "face_votes"), out),
+                    VOTE)
+        assert got == [(1, 2, 0, 1, "f", 20.0), (1, 5, 0, 2, "f", 20.0),
+                       (2, 5, 0, 1, "f", 40.0), (3, 5, 0, 1, "f", 50.0)]
+
+
+def test_late_events_correct_and_withdraw_records(spark, work_dir):
+    def event(request, second, attribute, value):
+        return (request, "top", dt.datetime(2024, 3, 1, 0, 0, second),
+                attribute, value, second)
+    src, out = tempfile.mkdtemp(prefix="late-"), f"{work_dir}/late-events"
+    whole = [event(r, s, a, a) for r in (1, 2, 3)
+             for s, a in [(10, "style"), (20, "texture"), (30, "detail")]]
+    _arrive(spark, src, "attribute_events", [
+        whole, [event(1, 25, "style", "late"), event(2, 25, "style", "")],
+        [event(3, 40, "style", "after"), whole[0]]])
+    got = jobs.gather_stream(_stream(spark, src, "attribute_events"), out)
+    assert _rows(got, ["request_id", "style"]) == [(1, "late"), (3, "style")]
+
+
+def test_late_frames_pass(spark, work_dir):
+    def frame(day, ms, seq):
+        return ("cam", dt.datetime(2024, 3, day)
+                + dt.timedelta(milliseconds=ms), seq, 480, 360, [])
+    src, out = tempfile.mkdtemp(prefix="late-"), f"{work_dir}/late-frames"
+    _arrive(spark, src, "camera_frames", [
+        [frame(31, 0, 10)], [frame(1, 0, 1), frame(1, 5, 2), frame(31, 0, 10),
+                             frame(31, 5, 11), frame(31, 20, 12)]])
+    run_available(jobs.throttle_stream(_stream(spark, src, "camera_frames")),
+                  out)
+    assert _rows(read_results(spark, out, ["seq"]), ["seq"]) == [
+        (1,), (10,), (12,)]
 
 
 def test_gather_stream_equals_batch(spark):
@@ -88,7 +148,6 @@ def test_throttle_matches_sequential_scan(spark):
 
 
 def test_throttle_example(spark, work_dir):
-    import datetime as dt
     t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     rows = [("cam", t0 + dt.timedelta(milliseconds=ms), i, 480, 360, [])
             for i, ms in enumerate([0, 60, 120, 180, 240])]
@@ -109,8 +168,7 @@ def test_message_ingest_resumes(spark, work_dir):
 
     def run():
         msgs = (_stream(spark, src, "track_messages")
-                .withWatermark("ts", jobs.LATE_DELAY)
-                .dropDuplicatesWithinWatermark(["camera", "seq"]))
+                .dropDuplicates(["camera", "seq"]))
         run_available(jobs.explode_tracks(msgs), out)
     run()
     arrive_later()

@@ -8,7 +8,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from seam.functions.votes import age_estimate, py_age_estimate
+from helpers import py_age_estimate
+from seam.functions.votes import age_estimate
 from seam.plans import detections, images, recommend, training, wine
 from seam.plans.catalog import clean_catalog
 from seam.sources.tables import SCHEMAS
