@@ -54,7 +54,7 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, time: str,
             "_m", F.lit(None).cast(r.schema["_m"].dataType)))
     prior = buckets.withColumn("_prev", F.last("_m", ignorenulls=True).over(
         Window.partitionBy("_k").orderBy("_b")
-        .rowsBetween(Window.unboundedPreceding, -1))).groupBy("_k", "_b") \
+        .rangeBetween(Window.unboundedPreceding, -1))).groupBy("_k", "_b") \
         .agg(F.first("_prev", ignorenulls=True).alias("_prev"))
     joined = inside.join(prior, ["_k", "_b"], "left")
     match = F.coalesce("_in", "_prev")
