@@ -108,18 +108,25 @@ SLOT_DEFAULTS = {"style": "casual", "texture": "면", "detail": "none"}
 
 
 def garment_attribute_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end for uploaded images: pick the primary top and bottom
-    detection per image, attach the gathered attributes of the matching
-    request slot (image id = request id), and fill defaults where the
-    attributes never completed.  One record per image and slot."""
-    dets = read_table(spark, data_dir, "garment_detections").distinct()
-    primary = select_primary(dets)
-    attrs = gather_attributes(read_table(spark, data_dir, "attribute_events"))
-    j = primary.join(attrs.withColumnRenamed("request_id", "image_id"),
-                     ["image_id", "slot"], "left")
-    return j.select(
+    """End to end for uploaded images: the primary top and bottom detection of
+    each image with the gathered attributes of the matching request slot
+    (image id = request id)."""
+    return garment_records(
+        read_table(spark, data_dir, "garment_detections").distinct(),
+        gather_attributes(read_table(spark, data_dir, "attribute_events")))
+
+
+def garment_records(dets: DataFrame, attrs: DataFrame) -> DataFrame:
+    """One record per image and slot.  A slot without a detection has the
+    default attributes and no detection columns; one whose attributes never
+    completed has the defaults too."""
+    slots = dets.select("image_id").distinct().withColumn(
+        "slot", F.explode(F.array(F.lit("top"), F.lit("bottom"))))
+    found = select_primary(dets).join(
+        attrs.withColumnRenamed("request_id", "image_id"),
+        ["image_id", "slot"], "left")
+    return slots.join(found, ["image_id", "slot"], "left").select(
         "image_id", "slot", "det_idx", "class_name", "score",
         *[F.coalesce(F.col(a), F.lit(d)).alias(a)
           for a, d in SLOT_DEFAULTS.items()],
         F.col("completed_at").isNotNull().alias("classified"))
-

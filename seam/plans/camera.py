@@ -168,7 +168,7 @@ def vote_estimates(votes: DataFrame, final_only: bool = False) -> DataFrame:
         age_estimate(F.transform(pre, lambda e: e["age"])).alias(
             "age_estimate"),
         F.get("v", 0)["camera"].alias("first_camera"),
-        F.get("v", 0)["ts"].alias("first_ts"))
+        F.get("v", 0)["ts"].alias("first_ts"), last["ts"].alias("ts"))
 
 
 def track_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,15 +203,25 @@ def camera_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_audience_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: frames paired with track messages, faces matched to
-    tracks, and each matched track's latest vote estimate, as the message
-    a publisher would send per (camera, frame, track)."""
-    frames = _frames(spark, data_dir)
-    matched = associate(frames_with_tracks(frames, _messages(spark, data_dir)))
-    est = vote_estimates(read_table(spark, data_dir, "face_votes"))
-    latest = est.groupBy("track_id").agg(F.max_by(
-        F.struct("window", "n", "gender", "age_estimate"),
-        F.struct("window", "n")).alias("e"))
-    out = matched.join(latest, "track_id", "left")
+    tracks, and the estimate each matched track had at the time of the frame,
+    as the message a publisher would send per (camera, frame, track)."""
+    return live_audience(_frames(spark, data_dir), _messages(spark, data_dir),
+                         read_table(spark, data_dir, "face_votes"))
+
+
+def live_audience(frames: DataFrame, messages: DataFrame, votes: DataFrame
+                  ) -> DataFrame:
+    """Matched faces with the track's estimate after its latest vote at or
+    before the frame; both are null for a track without votes by then."""
+    matched = associate(frames_with_tracks(frames, messages))
+    face = ["camera", "frame_seq", "track_id", "face_idx"]
+    timed = matched.select(*face).join(
+        frames.select("camera", F.col("seq").alias("frame_seq"), "ts"),
+        ["camera", "frame_seq"])
+    known = asof_join(timed, vote_estimates(votes), "track_id", "ts", "seq",
+                      ["gender", "age_estimate"])
+    out = matched.join(known.select(*face, F.col("match").alias("e")), face,
+                       "left")
     return out.select(
         "camera", "frame_seq", "track_id", "face_idx", "rule",
         F.col("e.gender").alias("gender"),
