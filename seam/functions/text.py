@@ -14,6 +14,22 @@ def trim_spaces(col: Column | str) -> Column:
     return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" "))
 
 
+def strip_ws(c: Column | str) -> Column:
+    """Trim outer white space (any Unicode white space)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object with at most white space around it.
+    The parser stops behind the first value; inside a list it reads on."""
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                         "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, 0).isNotNull(),
+                      F.lit(False))
+
+
 def null_if_missing(col: Column | str,
                     spellings: tuple[str, ...] = MISSING_SPELLINGS) -> Column:
     """Trim outer spaces, then turn every missing spelling into NULL."""

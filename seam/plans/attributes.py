@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seam.plans.detections import select_primary
 from seam.plans.requests import parse_requests
 from seam.session import run_dir
-from seam.sources.sinks import write_table
+from seam.sources.sinks import write_json, write_table
 from seam.sources.tables import read_table
 
 LOCAL_ZONE = "Asia/Seoul"
@@ -130,3 +130,37 @@ def garment_records(dets: DataFrame, attrs: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(a), F.lit(d)).alias(a)
           for a, d in SLOT_DEFAULTS.items()],
         F.col("completed_at").isNotNull().alias("classified"))
+
+
+def detection_responses(dets: DataFrame, attrs: DataFrame) -> DataFrame:
+    """One row per image with a record for its top and one for its bottom:
+    category, centre and gathered attributes.  An unfilled slot has the centre
+    (0,0) and empty text elsewhere; no field is null."""
+    found = select_primary(dets).join(
+        attrs.withColumnRenamed("request_id", "image_id"),
+        ["image_id", "slot"], "left").select(
+        "image_id", "slot", F.struct(
+            F.when(F.col("slot") == "top", "상의").otherwise("하의")
+            .alias("category"),
+            F.format_string("(%d, %d)", "centre_x", "centre_y")
+            .alias("coordinate"),
+            *[F.coalesce(a, F.lit("")).alias(a) for a in ATTRIBUTES])
+        .alias("record"))
+    empty = F.struct(F.lit("").alias("category"),
+                     F.lit("(0,0)").alias("coordinate"),
+                     *[F.lit("").alias(a) for a in ATTRIBUTES])
+    per_image = dets.select("image_id").distinct().join(
+        found, "image_id", "left").groupBy("image_id")
+    return per_image.agg(*[F.coalesce(F.max(F.when(
+        F.col("slot") == s, F.col("record"))), empty).alias(s)
+        for s in ("top", "bottom")])
+
+
+def detection_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each uploaded image with its top and bottom garment, also stored
+    as one JSON text per image."""
+    answers = detection_responses(
+        read_table(spark, data_dir, "garment_detections").distinct(),
+        gather_attributes(read_table(spark, data_dir, "attribute_events")))
+    write_json(answers, run_dir(spark, "detection-responses"))
+    return answers

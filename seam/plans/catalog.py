@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seam.functions.text import null_if_missing, trim_spaces
+from seam.functions.text import null_if_missing, strip_ws, trim_spaces
+from seam.operators.ranking import ranks_within, seeded_order
 from seam.session import run_dir
 from seam.sources.sinks import write_table
 from seam.sources.tables import read_table
@@ -109,13 +110,12 @@ def category_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(df: DataFrame, columns: list[str], key: str = "id",
-            skip: tuple[str, ...] = ("-1",), max_values: int = 2000
-            ) -> DataFrame:
+            skip: tuple[str, ...] = ("-1",)) -> DataFrame:
     """One 0/1 column per distinct value of each attribute column.
 
-    The vocabulary is a small aggregate brought to the Spark driver; a column
-    with more than ``max_values`` distinct values is refused rather than
-    truncated.  All indicator columns are produced by one ``select``.
+    The result has as many columns as there are values, so the vocabulary is
+    brought to the Spark driver to name them.  All of them come from one
+    ``select``.
     """
     vocab_rows = (df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("attr"), F.col(c).cast("string").alias("val"))
@@ -123,12 +123,6 @@ def one_hot(df: DataFrame, columns: list[str], key: str = "id",
         .select("e.attr", "e.val")
         .where(F.col("val").isNotNull() & ~F.col("val").isin(*skip))
         .distinct())
-    counts = {r["attr"]: r["n"] for r in
-              vocab_rows.groupBy("attr").count().withColumnRenamed("count", "n")
-              .collect()}
-    too_many = {a: n for a, n in counts.items() if n > max_values}
-    if too_many:
-        raise ValueError(f"too many distinct values for one-hot: {too_many}")
     vocab = sorted((r["attr"], r["val"]) for r in vocab_rows.collect())
     return df.select(key, *[
         (F.col(a).cast("string") == F.lit(v)).cast("int").alias(f"{a}={v}")
@@ -139,3 +133,65 @@ def one_hot_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot category, texture and style folder of the cleaned catalog."""
     return one_hot(cleaned_catalog(spark, data_dir),
                    ["category", "texture", "style_folder"])
+
+
+def shuffle_catalog(catalog: DataFrame, seed: int = 1) -> DataFrame:
+    """Give the items of each segment the positions 1, 2, ... in an order that
+    only the seed and the ids decide, so equally good items can take turns."""
+    return ranks_within(
+        seeded_order(catalog.select("id", "segment"), "id", seed),
+        ["segment"], ["shuffle_key", "id"], "position").select(
+        "id", "segment", "position")
+
+
+def catalog_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned catalog in a seeded random order per segment."""
+    return shuffle_catalog(cleaned_catalog(spark, data_dir))
+
+
+# English style words of the catalog and their Korean spelling.
+STYLE_WORDS = {
+    "retro": "레트로", "romantic": "로맨틱", "resort": "리조트",
+    "modern": "모던", "military": "밀리터리", "sexy": "섹시",
+    "sophisticated": "소피스티케이티드", "street": "스트리트",
+    "avangard": "아방가르드", "oriental": "오리엔탈", "classic": "클래식",
+    "kichi": "키치", "punk": "펑크", "prep": "프레피", "hippie": "히피",
+    "hiphop": "힙합", "traditional": "트래디셔널", "manish": "매니쉬",
+    "feminine": "페미닌", "ethnic": "에스닉", "contemporary": "컨템포러리",
+    "natural": "내츄럴", "genderless": "젠더리스", "sporty": "스포티",
+    "subculture": "서브컬쳐", "casual": "캐주얼"}
+
+
+def _style_words(style: str):
+    return F.filter(F.transform(F.split(style, ","), strip_ws),
+                    lambda w: w != "")
+
+
+def translate_styles(catalog: DataFrame, words: dict[str, str] = STYLE_WORDS
+                     ) -> DataFrame:
+    """``id`` and the comma-joined styles in the other vocabulary, in their
+    order and with repeats.  Unknown words stay as written; an item without
+    styles has null."""
+    known = F.create_map(*[F.lit(x) for pair in words.items() for x in pair])
+    translated = F.transform(_style_words("style"), lambda w: F.coalesce(
+        F.try_element_at(known, F.lower(w)), w))
+    return catalog.select("id", F.when(
+        F.size(translated) > 0, F.array_join(translated, ","))
+        .alias("style_korean"))
+
+
+def unknown_styles(catalog: DataFrame, words: dict[str, str] = STYLE_WORDS
+                   ) -> DataFrame:
+    """Style words that the vocabulary lacks, with the number of times they
+    are used."""
+    return (catalog.select(F.explode(_style_words("style")).alias("word"))
+            .where(~F.lower("word").isin(*words)).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("times")))
+
+
+def style_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate the catalog's styles, and store the words that have no
+    translation yet."""
+    catalog = cleaned_catalog(spark, data_dir)
+    write_table(unknown_styles(catalog), run_dir(spark, "unknown-styles"))
+    return translate_styles(catalog)

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seam.functions.text import strip_ws
 from seam.operators.ranking import ranks_within
 from seam.session import run_dir
 from seam.sources.sinks import write_delimited, write_table
@@ -23,12 +24,6 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registry_users")
 
 
-def strip_ws(c: Column | str) -> Column:
-    """Trim outer white space (any Unicode white space)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
 def rejection_reasons(users: DataFrame) -> DataFrame:
     """(id, accepted, reasons) with reasons in rule order."""
     name, age, code = strip_ws("username"), strip_ws("age"), \
