@@ -202,3 +202,18 @@ def test_utc_day_boundaries(spark):
     r = event_log(ev).first()
     assert r["local_time"] == "2024-03-02 00:30:00"
     assert r["local_day"] == dt.date(2024, 3, 2)
+
+
+def test_equal_scores_take_turns_between_seeds(spark):
+    cat = _catalog(spark, [(i, "티셔츠", "a", ["a", "x"], True)
+                           for i in range(30)]
+                   + [(90, "셔츠", "b", ["b"], True)])
+    prof = _profiles(spark, [(7, "top", "a", "x")])
+
+    def ranked(seed):
+        return [r["id"] for r in recommend.rank_for_slot(
+            cat, prof, recommend.TOPS, seed).orderBy("rank").collect()]
+
+    assert ranked(None)[:6] == [0, 1, 2, 3, 4, 5]
+    assert ranked(1) == ranked(1) != ranked(2)
+    assert len(ranked(1)) == len(ranked(None))
