@@ -472,60 +472,60 @@ def _standardised_split(spark, wine, feats):
 
 def fit_linear_svr(data: DataFrame, features: dict[str, list[str]],
                    label: str = "quality", epsilon: float = 0.1,
-                   c: float = 1.0, iterations: int = 25) -> DataFrame:
+                   c: float = 1.0, tolerance: float = 1e-5) -> DataFrame:
     """Epsilon-insensitive linear regression per segment:
     minimise 0.5 * |w|^2 + C * sum(max(0, |y - w.x - b| - epsilon)).
 
-    Starts from least squares and takes subgradient steps with a decaying
-    step size, keeping the best iterate.  Each step is ONE distributed
-    aggregation of the objective and subgradient for all segments; the data
-    is checkpointed first so steps never recompute the sources.
+    The loss is half the distance to each edge of the tube, less a constant.
+    Each step weighs rows by the inverse of these distances and solves least
+    squares, which never raises the loss by more than rounding; it ends once a
+    step gains less than ``tolerance`` of the loss.  A step is one distributed
+    aggregation, over data checkpointed first.
     """
     spark = data.sparkSession
     data = cut_lineage(data.select("segment", label,
                                    *sorted({f for v in features.values()
                                             for f in v})))
     start = fit_linear_models(data, features).collect()
-    w = {s: np.array([r["coefficient"] for r in start if r["segment"] == s])
-         for s in features}
-    w = {s: v for s, v in w.items() if len(v)}
-    best = {s: (np.inf, v.copy()) for s, v in w.items()}
-    for it in range(iterations + 1):
-        pred = F.lit(None).cast("double")
-        for s, v in w.items():
-            expr = F.lit(float(v[0]))
-            for f, b in zip(features[s], v[1:]):
-                expr = expr + F.lit(float(b)) * F.col(f)
-            pred = F.when(F.col("segment") == s, expr).otherwise(pred)
-        r = F.col(label) - pred
-        out = F.abs(r) > epsilon
-        sign = F.when(out, F.signum(r)).otherwise(F.lit(0.0))
-        aggs = [F.count(F.lit(1)).alias("n"),
-                F.sum(F.when(out, F.abs(r) - epsilon).otherwise(0.0))
-                .alias("loss"), F.sum(sign).alias("g0")]
-        width = max(len(f) for f in features.values())
-        for k in range(width):
-            gk = F.lit(0.0)
-            for s in w:
-                if k < len(features[s]):
-                    gk = F.when(F.col("segment") == s,
-                                sign * F.col(features[s][k])).otherwise(gk)
-            aggs.append(F.sum(gk).alias(f"g{k + 1}"))
-        stats = {row["segment"]: row for row in
-                 data.where(F.col("segment").isin(*w))
-                 .groupBy("segment").agg(*aggs).collect()}
-        for s, v in w.items():
-            row = stats[s]
-            obj = 0.5 * float(v[1:] @ v[1:]) + c * row["loss"]
-            if obj < best[s][0]:
-                best[s] = (obj, v.copy())
-            grad = -c * np.array([row[f"g{k}"]
-                                  for k in range(len(v))], dtype=float)
-            grad[1:] += v[1:]
-            step = 0.3 / (row["n"] * np.sqrt(it + 1))
-            w[s] = v - step * grad
-    rows = [(s, t, float(cf), 0) for s, (_, v) in best.items()
-            for t, cf in zip(["intercept", *features[s]], v)]
+    rows = []
+    for segment, names in features.items():
+        w = np.array([r["coefficient"] for r in start
+                      if r["segment"] == segment])
+        if not len(w):
+            continue
+        own = data.where(F.col("segment") == segment)
+        z = [F.lit(1.0), *map(F.col, names)]
+        pairs = [(i, j) for i in range(len(z)) for j in range(i, len(z))]
+        best, least = w, np.inf
+        while True:
+            error = F.col(label) - sum(
+                (F.lit(float(v)) * x for v, x in zip(w[1:], z[1:])),
+                F.lit(float(w[0])))
+            r = own.withColumn("_r", error).withColumns({
+                "_u": 1 / F.greatest(F.abs(F.col("_r") - epsilon),
+                                     F.lit(1e-4)),
+                "_v": 1 / F.greatest(F.abs(F.col("_r") + epsilon),
+                                     F.lit(1e-4))})
+            pull = (F.col("_u") * (F.col(label) - epsilon)
+                    + F.col("_v") * (F.col(label) + epsilon))
+            sums = r.agg(
+                F.sum(F.greatest(F.abs("_r") - epsilon, F.lit(0.0))),
+                *[F.sum(pull * x) for x in z],
+                *[F.sum((F.col("_u") + F.col("_v")) * z[i] * z[j])
+                  for i, j in pairs]).first()
+            loss = 0.5 * float(w[1:] @ w[1:]) + c * sums[0]
+            gained = least - loss
+            if loss < least:
+                best, least = w, loss
+            if not gained > tolerance * loss:
+                break
+            left = np.diag([0.0] + [1.0] * len(names))
+            for (i, j), value in zip(pairs, sums[1 + len(z):]):
+                left[i, j] += 0.5 * c * value
+                left[j, i] = left[i, j]
+            w = np.linalg.solve(left, 0.5 * c * np.array(sums[1:1 + len(z)]))
+        rows += [(segment, term, float(v), 0)
+                 for term, v in zip(["intercept", *names], best)]
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
