@@ -55,7 +55,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame,
     """Repeat or leave out documents so that sources reach their weights."""
     copies = copies_for_targets(
         docs.select("doc_id", "source", word_count("text").alias("size")),
-        "doc_id", "source", "size").select("doc_id", "copies")
+        "doc_id", "source", "size").where("copies > 0").select(
+            "doc_id", "copies")
     return (docs.join(copies, "doc_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(docs.columns))
