@@ -38,27 +38,40 @@ def keep_good_text(spark: SparkSession, docs: DataFrame,
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame,
                      folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and one row
+    of those that repeat both doc_id and text."""
     return _without(docs, near_duplicate_classes(docs, SIMILAR_PERCENT)
-                    .where("not kept"))
+                    .where("not kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame,
                     folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    return _without(docs, find_test_items(
-        docs, read_table(spark, folder, "benchmark", "item_id", "text")))
+    """Drop documents that hold an item of the benchmark.
+
+    Texts are searched under their hash, since doc_id may be null or repeated.
+    """
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    found = find_test_items(
+        keyed.select(F.col("_text").alias("doc_id"), "text"),
+        read_table(spark, folder, "benchmark", "item_id", "text"))
+    return keyed.join(found.select(F.col("doc_id").alias("_text")).distinct(),
+                      "_text", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame,
                 folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their weights."""
+    """Repeat or leave out documents so that sources reach their weights.
+
+    Documents are drawn under a hash of their row, since doc_id may be null or
+    repeated.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("source", "doc_id", "text"))
     copies = copies_for_targets(
-        docs.select("doc_id", "source", word_count("text").alias("size")),
-        "doc_id", "source", "size").where("copies > 0").select(
-            "doc_id", "copies")
-    return (docs.join(copies, "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+        keyed.select("_row", "source", word_count("text").alias("size")),
+        "_row", "source", "size").where("copies > 0").groupBy("_row").agg(
+            F.max("copies").alias("_copies"))
+    return (keyed.join(copies, "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(docs.columns))
 
 

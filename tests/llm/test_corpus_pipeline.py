@@ -20,3 +20,36 @@ def test_mix_shrinks_and_grows_sources_to_their_targets(spark):
     for source, target in share_targets(
             {f"s{i}": 400 for i in range(6)}).items():
         assert abs(words[source] - target) <= 10
+
+
+def test_mix_takes_rows_with_null_and_repeated_ids(spark):
+    # One source has its own size as target, so each row comes out once.
+    rows = [(None, f"nameless {i}", "a") for i in range(5)]
+    rows += [(1, "one text", "a"), (1, "another text", "a"),
+             (2, "same row", "a"), (2, "same row", "a")]
+    rows += [(3, "no source", None), (None, "neither one", None)]
+    for source in ("a", None):
+        own = [r for r in rows if r[2] == source]
+        mixed = corpus_pipeline.mix_sources(
+            spark, spark.createDataFrame(own, DOCS), "").collect()
+        assert Counter(map(tuple, mixed)) == Counter(own)
+
+
+def test_repeated_rows_are_kept_once(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, "a"), (3, "other", "a"),
+            (None, "nameless", "a"), (None, "nameless", "a")]
+    kept = corpus_pipeline.keep_one_of_each(
+        spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[3], rows[4]])
+
+
+def test_test_items_are_dropped_without_an_id(spark, work_dir):
+    item = "which of these seven made up rivers runs north in spring"
+    spark.createDataFrame([(1, item)], "item_id long, text string"
+                          ).write.parquet(f"{work_dir}/items/benchmark.parquet")
+    rows = [(None, f"He asked {item}?", "a"), (None, "nameless", "a"),
+            (1, f"{item} again", "a"), (1, "clean", "a"), (2, None, "a")]
+    kept = corpus_pipeline.drop_test_items(
+        spark, spark.createDataFrame(rows, DOCS), f"{work_dir}/items").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[1], rows[3], rows[4]])
