@@ -1,10 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped to lines, one per block.  The lengths of neighbouring lines
-are summed in a sliding window; the main text is where this sum surges, and it
-ends where the sum dives again.  Parts a page itself marks as menus, adverts or
-comments never become lines, and a line beside the surge belongs to it while
-it lies in the same article.
+Markup is stripped to lines, one per block.  Text that a page marks as articles
+is the main text.  On other pages the lengths of neighbouring lines are summed in
+a sliding window; the main text reaches from where this sum first surges to where
+it dives for the last time, with the lists and headings in between.  Parts a page
+itself marks as menus, adverts or comments do not count.
 """
 
 from __future__ import annotations
@@ -134,33 +134,15 @@ def main_text(page: str | None) -> str:
     lines = page_lines(page) if page else []
     if not lines:
         return ""
+    marked = [line.text for line in lines if line.article]
+    if marked:
+        return "\n".join(marked)
     sizes = [len(line.text) for line in lines]
     sums = [sum(sizes[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1])
             for i in range(len(sizes))]
-    # An article the page marks as such holds the surge if there is one.
-    inside: dict[int, int] = {}
-    for line, size in zip(lines, sizes):
-        inside[line.article] = inside.get(line.article, 0) + size
-    marked = [a for a in inside if a]
-    if marked:
-        largest = max(marked, key=inside.__getitem__)
-        candidates = [i for i, line in enumerate(lines)
-                      if line.article == largest]
-    else:
-        candidates = range(len(lines))
-    peak = max(candidates, key=lambda i: (sums[i], -i))
-
-    def belongs(i: int) -> bool:
-        if lines[peak].article:
-            return lines[i].article == lines[peak].article
-        return sums[i] >= min(SURGE, sums[peak])
-
-    surge = dive = peak
-    while surge > 0 and belongs(surge - 1):
-        surge -= 1
-    while dive + 1 < len(lines) and belongs(dive + 1):
-        dive += 1
-    return "\n".join(line.text for line in lines[surge:dive + 1])
+    least = min(SURGE, max(sums))
+    dense = [i for i, size in enumerate(sums) if size >= least]
+    return "\n".join(line.text for line in lines[dense[0]:dense[-1] + 1])
 
 
 @F.pandas_udf(StringType())

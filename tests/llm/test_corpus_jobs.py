@@ -120,6 +120,18 @@ def test_main_text_of_made_up_pages(spark):
         extraction.extract_main_text("html")).collect()) == ["", "a"]
 
 
+def test_main_text_goes_on_after_short_lines():
+    long = ("word " * 60).strip()
+    short = [f"Item {i}" for i in range(5)]
+    items = "".join(f"<li>{t}</li>" for t in short)
+    page = f"<p>{long}</p><ul>{items}</ul><h2>More</h2><p>{long}</p>"
+    assert extraction.main_text(page).split("\n") == [
+        long, *short, "More", long]
+    page = (f"<p>Home</p><article><p>{long}</p></article><p>Next</p>"
+            "<article><h2>Second</h2><p>Short.</p></article>")
+    assert extraction.main_text(page).split("\n") == [long, "Second", "Short."]
+
+
 def test_quality_learns_from_labels(spark):
     draw = random.Random(2)
     good, bad = ["the", "tree", "stands", "here"], ["buy$$$", "now!!!", "win"]
