@@ -22,21 +22,31 @@ from seam.llm.words import read_table
 
 WINDOW = 3
 SURGE = 160
+DEEPEST = 100
 
 # Elements whose whole content is not text of the page.
 RAW = {"script", "style", "template", "textarea", "title", "xmp", "iframe",
        "noembed", "noframes"}
-UNREAD = {"head", "nav", "footer", "aside", "form", "noscript", "svg",
+UNREAD = {"head", "nav", "footer", "aside", "noscript", "svg",
           "select", "button", "object", "menu", "dialog", "canvas", "video",
           "audio", "map", "math"}
 # Elements that end the line before them and start a new one.
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details",
-          "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2",
-          "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li",
+          "div", "dl", "dt", "fieldset", "figcaption", "figure", "form", "h1",
+          "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li",
           "main", "ol", "p", "pre", "section", "summary", "table", "tbody",
           "td", "tfoot", "th", "thead", "tr", "ul"} | UNREAD
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
         "meta", "param", "source", "track", "wbr"}
+# What an opening tag closes if its end tag was left out, and the elements that
+# this does not reach beyond.
+ROWS = {"tr", "td", "th"}
+CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}),
+          "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table"}),
+          "th": ({"td", "th"}, {"table"}), "tr": (ROWS, {"table"})} | {
+    name: (ROWS | {"thead", "tbody", "tfoot"}, {"table"})
+    for name in ("thead", "tbody", "tfoot")}
+LEAVES_P = BLOCKS - UNREAD | {"nav", "footer", "aside", "menu", "dialog"}
 # Words of a class, id or role that mark a part as something else.
 ASIDE_NAMES = {
     "ad", "ads", "adbox", "advert", "advertisement", "adverts", "alert",
@@ -56,37 +66,96 @@ _names = re.compile(
 _word = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 
 
+# Of these, what readers wrote is often longer than the main text.
+READERS = {"comment", "comments", "disqus", "replies"}
+# Before one of these words, they describe the layout around the main text.
+LAYOUT = {"has", "with", "no", "without"}
+
+
 @dataclass
 class Line:
     text: str
-    article: int
+    article: bool
+    asides: tuple[int, ...]
 
 
-def _is_aside(attributes: str) -> bool:
-    return any(word.lower() in ASIDE_NAMES
-               for found in _names.finditer(attributes)
-               for word in _word(found[1] or found[2] or found[3] or ""))
+@dataclass
+class Element:
+    """An open element, with what it is part of."""
+    name: str
+    article: bool
+    asides: tuple[int, ...]
+
+
+def _aside_words(attributes: str) -> set[str]:
+    found = set()
+    for names in _names.finditer(attributes):
+        for name in (names[1] or names[2] or names[3] or "").split():
+            words = [word.lower() for word in _word(name)]
+            if words and words[0] not in LAYOUT:
+                found.update(words)
+    return found & ASIDE_NAMES
+
+
+def _close(opened: list[Element], names: set[str], within: set[str]) -> None:
+    """Close the outermost open element of ``names`` inside the innermost of
+    ``within``, and all it holds."""
+    end = len(opened)
+    for i in range(len(opened) - 1, 0, -1):
+        if opened[i].name in names:
+            end = i
+            if len(names) == 1:
+                break
+        elif opened[i].name in within:
+            break
+    del opened[end:]
+
+
+def _without_asides(lines: list[Line], by_readers: list[bool]) -> list[Line]:
+    """Lines outside all asides.  An element that holds the article or most of
+    the text is no aside, whatever its name."""
+    held, articles = [0] * len(by_readers), [0] * len(by_readers)
+    for line in lines:
+        for n in line.asides:
+            held[n] += len(line.text)
+            articles[n] += len(line.text) * line.article
+    total = sum(len(line.text) for line in lines)
+    real = {n for n, size in enumerate(held)
+            if size <= total * (0.8 if by_readers[n] else 0.5)}
+    while True:
+        kept = [line for line in lines if real.isdisjoint(line.asides)]
+        largest = max(real, key=lambda n: (articles[n], -n), default=None)
+        # Menus have short lines only; an article outweighs them.
+        if largest is None or any(line.article for line in kept) or (
+                articles[largest] <= sum(
+                    len(line.text) for line in kept
+                    if len(line.text) >= SURGE // WINDOW)):
+            return kept
+        real.remove(largest)
 
 
 def page_lines(page: str) -> list[Line]:
-    """Text lines outside everything marked as not being the main text, with
-    the number of the ``article`` or ``main`` element each is in (0: none)."""
+    """Text lines outside everything marked as not being the main text, each
+    with whether it is in an ``article`` or ``main`` element."""
     lines: list[Line] = []
-    parts: list[str] = []
+    parts: dict[tuple[int, ...], list[str]] = {}
+    by_readers: list[bool] = []
+    opened = [Element("html", False, ())]
     skipped, depth = "", 0
-    articles, opened = [0], 0
     at = 0
 
     def end_line() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            lines.append(Line(text, articles[-1]))
+        for asides, texts in parts.items():
+            text = " ".join(html.unescape("".join(texts)).split())
+            if text:
+                lines.append(Line(text, opened[-1].article, asides))
         parts.clear()
 
     while True:
         found = _tag.search(page, at)
         if not skipped:
-            parts.append(page[at:found.start() if found else len(page)])
+            parts.setdefault(opened[-1].asides, []).append(
+                page[at:found.start() if found else len(page)])
         if not found:
             break
         at = found.end()
@@ -105,27 +174,35 @@ def page_lines(page: str) -> list[Line]:
                     skipped = ""
             continue
         if name == "br":
-            parts.append(" ")
-            continue
-        is_article = name in ("article", "main")
-        if not closing and name not in VOID and (
-                name in UNREAD or name == "header" and articles[-1] == 0
-                or name not in ("html", "body", "article", "main")
-                and _is_aside(found[3])):
-            if name in BLOCKS:
-                end_line()
-            if not found[3].endswith("/"):
-                skipped, depth = name, 1
+            parts.setdefault(opened[-1].asides, []).append(" ")
             continue
         if name in BLOCKS:
             end_line()
-        if is_article and not closing:
-            opened += 1
-            articles.append(articles[-1] or opened)
-        elif is_article and len(articles) > 1:
-            articles.pop()
+        if closing:
+            _close(opened, {name}, CLOSES[name][1] if name in CLOSES else
+                   BLOCKS if name not in BLOCKS else
+                   {"td", "th"} if name != "table" else set())
+            continue
+        if name in LEAVES_P:
+            _close(opened, {"p"}, {"td", "th"})
+        if name in CLOSES:
+            _close(opened, *CLOSES[name])
+        if name in VOID or found[3].endswith("/"):
+            continue
+        if name in UNREAD or name == "header" and not opened[-1].article:
+            skipped, depth = name, 1
+            continue
+        article, asides = opened[-1].article, opened[-1].asides
+        if name in ("article", "main"):
+            article = True
+        elif name not in ("html", "body"):
+            words = _aside_words(found[3])
+            if (words or name == "form") and len(asides) < DEEPEST:
+                asides += (len(by_readers),)
+                by_readers.append(bool(words & READERS))
+        opened.append(Element(name, article, asides))
     end_line()
-    return lines
+    return _without_asides(lines, by_readers)
 
 
 def main_text(page: str | None) -> str:

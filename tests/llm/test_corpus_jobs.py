@@ -132,6 +132,32 @@ def test_main_text_goes_on_after_short_lines():
     assert extraction.main_text(page).split("\n") == [long, "Second", "Short."]
 
 
+def test_main_text_inside_parts_named_like_others():
+    long = ("word " * 60).strip()
+    menu = "<div>Home</div><div>News</div>"
+    for opening in ("<div class='content has-sidebar'>", "<form id=page>",
+                    "<div class='social-layout'>", "<div class='comments-on'>"):
+        end = "</form>" if "form" in opening else "</div>"
+        for inner in (f"<article><p>{long}</p></article>", f"<p>{long}</p>"):
+            assert long in extraction.main_text(
+                f"{menu}{opening}{inner}{end}"), (opening, inner)
+    # A card in a side bar and long comments do not replace the main text.
+    assert extraction.main_text(
+        f"<p>{long}</p><div class=sidebar><article>Card</article></div>"
+        f"<div id=comments><p>{long} yes</p></div>") == long
+    assert extraction.main_text(
+        "<p>Left <span class=ad>buy <span>it</span> now</span> right</p>"
+        "<p>More of it</p>") == "Left right\nMore of it"
+
+
+def test_left_out_end_tags_end_an_aside():
+    assert extraction.main_text(
+        "<article><p class='ad'>Buy<p>One text</p><ul><li class=promo>Buy"
+        "<li>Two texts</ul><table><tr><td class=ad>Buy<td>Three texts<tr>"
+        "<td>Four texts</table><p>End</p></article>").split("\n") == [
+            "One text", "Two texts", "Three texts", "Four texts", "End"]
+
+
 def test_quality_learns_from_labels(spark):
     draw = random.Random(2)
     good, bad = ["the", "tree", "stands", "here"], ["buy$$$", "now!!!", "win"]
