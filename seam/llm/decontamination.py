@@ -22,6 +22,9 @@ SHORTEST_ITEM = 24
 BLOCK_CHARS = 1_000_000
 
 _outside = re.compile(r"[\W_]+").sub
+# Thai to Khmer, kana and Han: scripts that put no spaces between words.
+_unspaced = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff"
+                       "\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]").match
 
 
 def plain(text: str | None) -> str:
@@ -29,6 +32,12 @@ def plain(text: str | None) -> str:
     return _outside(" ", text.lower()).strip() if text else ""
 
 
+def _word_ends(text: str, at: int) -> bool:
+    """May a word end before ``text[at]``?"""
+    return at in (0, len(text)) or any(
+        c == " " or _unspaced(c) for c in text[at - 1:at + 1])
+
+
 def best_match(item: str, masks: dict[str, int], text: str
                ) -> tuple[int, int]:
     """Smallest edit distance of ``item`` to any stretch of ``text``, and
@@ -57,12 +66,16 @@ def best_match(item: str, masks: dict[str, int], text: str
 
 
 class ItemSearch:
-    """All items of one block of the test set, ready to be searched for."""
+    """All items of one block of the test set, ready to be searched for.
+    Those under ``shortest`` characters must occur exactly, as whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
+    def __init__(self, items: list[tuple[int, str]], error_share: float,
+                 shortest: int = SHORTEST_ITEM):
+        self.shortest = shortest
         self.items, pieces = [], {}
         for item_id, text in items:
-            budget = int(len(text) * error_share)
+            budget = (int(len(text) * error_share) if len(text) >= shortest
+                      else 0)
             masks: dict[str, int] = {}
             for i, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << i
@@ -88,6 +101,10 @@ class ItemSearch:
                 if found.get(item_id, (1, 0))[0] == 0:
                     continue
                 start = end + 1 - size - offset
+                if len(item) < self.shortest:
+                    if _word_ends(text, start) and _word_ends(text, end + 1):
+                        found[item_id] = (0, len(item))
+                    continue
                 # Pieces of one occurrence point at about the same start.
                 if (n, start // (budget + 1)) in tried:
                     continue
@@ -101,12 +118,12 @@ class ItemSearch:
         return found
 
 
-def _blocks(items: DataFrame, shortest: int) -> Iterator[list]:
+def _blocks(items: DataFrame) -> Iterator[list]:
     """The test set in blocks of bounded size, smallest id first."""
     block, size = [], 0
     for row in items.orderBy("item_id", "text").toLocalIterator():
         text = plain(row["text"])
-        if len(text) < shortest:
+        if not text:
             continue
         block.append((row["item_id"], text))
         size += len(text)
@@ -126,19 +143,19 @@ def find_test_items(docs: DataFrame, items: DataFrame,
     ``docs`` has doc_id and text, ``items`` item_id and text; case,
     punctuation and line breaks do not count.  Returns ``doc_id``,
     ``item_id``, ``distance`` and ``item_chars``.  Null and empty texts and rows
-    without doc_id match nothing, and items under ``shortest`` plain characters are not searched
-    for, since ordinary text holds such phrases by chance.  Repeated rows
-    report once each.  The test set is sent to the tasks in blocks of about a
+    without doc_id match nothing.  Items under ``shortest`` plain characters
+    count only where they occur unedited and as whole words, since ordinary
+    text holds similar phrases by chance.  Repeated rows report once each.  The test set is sent to the tasks in blocks of about a
     million characters, one scan of the documents for each.
     """
     spark = docs.sparkSession
     hits = None
-    for block in _blocks(items, shortest):
+    for block in _blocks(items):
         sent = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame], sent=sent
                    ) -> Iterator[pd.DataFrame]:
-            finder = ItemSearch(sent.value, error_share)
+            finder = ItemSearch(sent.value, error_share, shortest)
             for batch in batches:
                 rows = [(k, item_id, *match)
                         for k, t in zip(batch["doc_id"], batch["text"])

@@ -189,6 +189,19 @@ def test_edited_test_items_are_found(spark, docs):
     assert decontamination.find_test_items(made, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    made = spark.createDataFrame(
+        [(1, "So: who is Ann?"), (2, "who is Anna"), (3, "who is Bnn"),
+         (4, "他问日本的首都是哪里呢"), (5, "日本的首都"),
+         (6, "who is Anna, who is Ann")], "doc_id long, text string")
+    items = spark.createDataFrame(
+        [(1, "Who is Ann?"), (2, "日本的首都是哪里？"), (3, "?!")],
+        "item_id long, text string")
+    found = decontamination.find_test_items(made, items).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0, 10), (4, 2, 0, 8),
+                                         (6, 1, 0, 10)]
+
+
 def test_edit_distance_matches_the_plain_table():
     draw = random.Random(4)
     for _ in range(60):
