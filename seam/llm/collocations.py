@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from seam.session import run_dir
 LONGEST = 5
 LEAST = 100
 PER_LANG = 2_000
-SLICE_WORDS = 1 << 20
-SHARD_WORDS = 1 << 20
+SLICE_WORDS = 1 << 21
+SHARD_WORDS = 1 << 22
 CROWDED = 50_000
 BUCKETS = 1 << 22
 UNKNOWN = "und"
@@ -38,6 +39,7 @@ _BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 _MULTIPLIERS = (np.random.default_rng(13).integers(
     1 << 62, size=LONGEST).astype(np.uint64) | np.uint64(1))
 _CODE = 21
+_CODEC = "zstd"
 
 
 def pieces(text: str | None) -> Iterator[list[bytes]]:
@@ -128,6 +130,18 @@ def cut_runs(codes: np.ndarray, crowded: np.ndarray
         yield short, sums, np.full(len(short), size)
 
 
+def _pack(runs: np.ndarray, times: np.ndarray, leading: np.ndarray) -> bytes:
+    """Runs column by column, which compresses well as they are sorted."""
+    table = np.vstack([runs.T, times, leading]).astype(np.int32)
+    return pa.compress(table.tobytes(), _CODEC, asbytes=True)
+
+
+def _unpack(size: int, packed: bytes) -> np.ndarray:
+    rows = LONGEST + 2
+    return np.frombuffer(pa.decompress(packed, 4 * rows * size, _CODEC),
+                         np.int32).reshape(rows, size)
+
+
 def _deal_runs(ranks, shards: dict[str, int]):
     """Send the runs of each slice of the texts to their shards, one row per
     shard."""
@@ -147,12 +161,11 @@ def _deal_runs(ranks, shards: dict[str, int]):
             used, place = np.unique(runs[own], return_inverse=True)
             rows.append((
                 lang, shard[own[0]],
-                b" ".join(words.words[u] for u in used if u).decode(),
-                (place.reshape(-1, LONGEST) + (used[0] > 0)).astype(
-                    np.int32).tobytes(),
-                times[own].tobytes(), leading[own].astype(np.int8).tobytes()))
-        return pd.DataFrame(rows, columns=["lang", "shard", "words", "runs",
-                                           "times", "leading"])
+                b" ".join(words.words[u] for u in used if u).decode(), b - a,
+                _pack(place.reshape(-1, LONGEST) + (used[0] > 0), times[own],
+                      leading[own])))
+        return pd.DataFrame(rows, columns=["lang", "shard", "words", "size",
+                                           "runs"])
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, tuple[Vocabulary, list[int]]] = {}
@@ -178,11 +191,12 @@ def frequent_beginnings(runs: np.ndarray, times: np.ndarray,
                         leading: np.ndarray, least: int
                         ) -> Iterator[tuple[np.ndarray, int]]:
     """Every beginning of two words or more that occurs ``least`` times, with
-    its count, by sorting pointers to the runs word by word."""
-    parts = [(np.arange(len(runs)), 0)]
+    its count, by sorting pointers to the runs (one per column) word by word.
+    """
+    parts = [(np.arange(len(times)), 0)]
     while parts:
         pointers, depth = parts.pop()
-        word = runs[pointers, depth]
+        word = runs[depth, pointers]
         middle = word[len(word) // 2]
         equal = pointers[word == middle]
         for side in (pointers[word < middle], pointers[word > middle]):
@@ -192,7 +206,7 @@ def frequent_beginnings(runs: np.ndarray, times: np.ndarray,
             size = depth + 1
             count = int(times[equal[leading[equal] <= size]].sum())
             if size > 1 and count >= least:
-                yield runs[equal[0], :size], count
+                yield runs[:size, equal[0]], count
             if size < LONGEST:
                 parts.append((equal, size))
 
@@ -202,16 +216,17 @@ def _count_shards(least: int):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(batches, ["lang", "shard"]):
             codes: dict[str, int] = {"": 0}
-            runs = []
-            for words, packed in zip(group["words"], group["runs"]):
+            parts = []
+            for words, size, packed in zip(group["words"], group["size"],
+                                           group["runs"]):
                 own = np.array([codes.setdefault(w, len(codes))
-                                for w in ["", *words.split(" ")]])
-                runs.append(own[np.frombuffer(packed, np.int32)])
+                                for w in ["", *words.split(" ")]], np.int32)
+                part = _unpack(size, packed)
+                parts.append(np.vstack([own[part[:LONGEST]], part[LONGEST:]]))
             names = list(codes)
-            found = frequent_beginnings(
-                np.concatenate(runs).reshape(-1, LONGEST),
-                np.frombuffer(b"".join(group["times"]), np.int64),
-                np.frombuffer(b"".join(group["leading"]), np.int8), least)
+            table = np.hstack(parts)
+            found = frequent_beginnings(table[:LONGEST], table[LONGEST],
+                                        table[LONGEST + 1], least)
             lang = group["lang"].iloc[0]
             yield pd.DataFrame(
                 [(lang, " ".join(names[w] for w in phrase), len(phrase), n)
@@ -250,8 +265,8 @@ def count_phrases(docs: DataFrame, least: int = LEAST
               words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     ranks = spark.sparkContext.broadcast(_word_ranks(words, least))
     (texts.mapInPandas(_deal_runs(ranks, shards),
-                       "lang string, shard long, words string, runs binary, "
-                       "times binary, leading binary")
+                       "lang string, shard long, words string, size int, "
+                       "runs binary")
      .repartition(max(1, sum(shards.values())), "lang", "shard")
      .sortWithinPartitions("lang", "shard")
      .mapInPandas(_count_shards(least),
