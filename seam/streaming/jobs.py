@@ -2,20 +2,18 @@
 them.
 
 Votes and attribute events are worked out from each key's whole history (see
-``histories``).  The frame throttle and the latest-message operator hold one
-small record per camera; cameras are few, so that state is never released.  No
-operator has an event-time watermark: nothing is dropped as late.
+``histories``); throttled frames, visits and latest messages from the stretches
+of time that an event can affect (see ``timelines``).  Nothing is dropped as
+late, and results do not depend on the order of arrival.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seam.functions.votes import age_estimate, mode_first
 from seam.plans.attributes import gather_attributes
@@ -24,53 +22,106 @@ from seam.session import run_dir
 from seam.sources.tables import stream_table
 from seam.streaming.histories import read_latest, run_histories
 from seam.streaming.runner import read_results, run_available
+from seam.streaming.timelines import read_timelines, run_timelines
 
 FRAME_FPS = 90
 
 
 # ---------------------------------------------------------------- throttle
 
-def _throttle(fps: int):
-    gap_us = 1_000_000 / fps
+def _silent(gap_us: float) -> Column:
+    """Does an hour start more than ``gap_us`` after the last event before?"""
+    return (F.unix_micros("first.ts") - F.unix_micros("before.ts")) > gap_us
+
+
+def _throttle(gap_us: float):
+    """Keep frames of sorted stretches; only the last kept time is held."""
 
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        pdf = pd.concat(list(batches)).sort_values(["ts_us", "seq"])
-        before = state.get[0] if state.exists else None
-        last, kept = None, []
-        for ts, seq, ts_value in zip(pdf["ts_us"], pdf["seq"], pdf["ts"]):
-            # A late frame lies before the last one kept by earlier batches.
-            if ((last is None or ts - last > gap_us)
-                    and (before is None or abs(ts - before) > gap_us)):
-                kept.append((key[0], seq, ts_value))
-                last = ts
-        newest = [int(t) for t in (before, last) if t is not None]
-        state.update((max(newest),))
-        if kept:
-            yield pd.DataFrame(kept, columns=["camera", "seq", "ts"])
-    return step
-
-
-def throttle_stream(frames: DataFrame, fps: int = FRAME_FPS) -> DataFrame:
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stretch, last = None, 0
+        for batch in batches:
+            kept = []
+            for key, ts in zip(zip(batch["camera"], batch["stretch"]),
+                               batch["ts_us"].tolist()):
+                passes = key != stretch or ts - last > gap_us
+                kept.append(passes)
+                if passes:
+                    stretch, last = key, ts
+            yield batch.loc[kept, ["camera", "seq", "ts", "hour"]]
+    return keep
+
+
+def throttle_stream(frames: DataFrame, out: str, fps: int = FRAME_FPS
+                    ) -> DataFrame:
     """Per camera, pass a frame only when more than 1/fps s has passed since
-    the last passed frame (state: last passed time).
+    the last passed frame.
 
-    A late frame passes if it is that far from the frames passed with it and
-    from the last one passed before; frames passed earlier are not recalled.
+    A frame after a longer silence always passes, so what follows it up to the
+    next silence is worked out alone, and again when a late frame joins it.
     """
-    return (frames.where("ts is not null")
-            .dropDuplicates(["camera", "seq"])
-            .select("camera", "seq", "ts", F.unix_micros("ts").alias("ts_us"))
-            .groupBy("camera").applyInPandasWithState(
-                _throttle(fps), "camera string, seq long, ts timestamp",
-                "last_us long", "append", GroupStateTimeout.NoTimeout))
+    gap_us = 1_000_000 / fps
+
+    def revise(rows: DataFrame) -> DataFrame:
+        return (rows.dropDuplicates(["camera", "seq"])
+                .withColumn("ts_us", F.unix_micros("ts"))
+                .repartition("camera", "stretch")
+                .sortWithinPartitions("camera", "stretch", "ts", "seq")
+                .mapInPandas(_throttle(gap_us), "camera string, seq long, "
+                                                "ts timestamp, hour long"))
+
+    run_timelines(frames.select("camera", "ts", "seq"), out, ["camera"],
+                  ["ts", "seq"], _silent(gap_us), revise)
+    return read_timelines(frames.sparkSession, out, ["camera"],
+                          "camera string, seq long, ts timestamp")
 
 
 def frame_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttled camera frames, run as a stream to completion."""
-    out = run_dir(spark, "frame_throttle_stream")
-    run_available(throttle_stream(stream_table(spark, data_dir,
-                                               "camera_frames")), out)
-    return read_results(spark, out, ["camera", "seq", "ts"])
+    return throttle_stream(stream_table(spark, data_dir, "camera_frames"),
+                           run_dir(spark, "frame_throttle_stream"))
+
+
+# ---------------------------------------------------------------- visits
+
+VISIT_GAP_US = 30 * 60 * 1_000_000
+
+
+def visit_stream(messages: DataFrame, out: str) -> DataFrame:
+    """Visits of tracked people per camera: sightings of one track with at
+    most 30 minutes between them, however late they arrive."""
+    key = ["camera", "track_id"]
+    sightings = messages.select("camera", "ts", "seq", F.explode(
+        F.array_distinct(F.transform("tracks", lambda t: t["id"])))
+        .alias("track_id")).where("track_id is not null")
+
+    def revise(rows: DataFrame) -> DataFrame:
+        line = Window.partitionBy(*key, "stretch").orderBy("ts", "seq")
+        pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(line))
+        return (rows.dropDuplicates([*key, "seq"])
+                .withColumn("new", (pause > VISIT_GAP_US).cast("int"))
+                .withColumn("visit", F.coalesce(F.sum("new").over(line),
+                                                F.lit(0)))
+                .groupBy(*key, "stretch", "visit").agg(
+                    F.min("ts").alias("started_at"),
+                    F.max("ts").alias("ended_at"),
+                    F.count("*").alias("sightings"),
+                    F.min("hour").alias("hour"))
+                .select(*key, "started_at", "ended_at", "sightings",
+                        ((F.unix_micros("ended_at") - F.unix_micros(
+                            "started_at")) / 1e6).alias("seconds"), "hour"))
+
+    run_timelines(sightings, out, key, ["ts", "seq"], _silent(VISIT_GAP_US),
+                  revise)
+    return read_timelines(
+        messages.sparkSession, out, key,
+        "camera string, track_id long, started_at timestamp, "
+        "ended_at timestamp, sightings long, seconds double")
+
+
+def person_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of all tracked people, run as a stream to completion."""
+    return visit_stream(stream_table(spark, data_dir, "track_messages"),
+                        run_dir(spark, "person_visits"))
 
 
 # ---------------------------------------------------------------- attributes
@@ -214,58 +265,48 @@ def stream_frame_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- as-of
 
-def _latest(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    pdf = pd.concat(list(batches)).sort_values(["ts_us", "kind", "seq"])
-    if state.exists:
-        ts_us, seq, ids = state.get
-        latest = (int(ts_us), int(seq), json.loads(ids))
-    else:
-        latest = None
-    out = []
-    for row in pdf.itertuples(index=False):
-        if row.kind == 0:
-            if latest is None or (row.ts_us, row.seq) >= latest[:2]:
-                latest = (int(row.ts_us), int(row.seq),
-                          [int(t) for t in row.track_ids])
-        elif latest is not None:
-            out.append((key[0], int(row.seq), row.ts, latest[1],
-                        pd.Timestamp(latest[0], unit="us", tz="UTC"),
-                        len(latest[2]), latest[2]))
-    if latest is not None:
-        state.update((latest[0], latest[1], json.dumps(latest[2])))
-    if out:
-        yield pd.DataFrame(out, columns=[
-            "camera", "frame_seq", "frame_ts", "message_seq", "message_ts",
-            "n_tracks", "track_ids"])
-
-
-def latest_tracks_stream(frames: DataFrame, messages: DataFrame
+def latest_tracks_stream(frames: DataFrame, messages: DataFrame, out: str
                          ) -> DataFrame:
-    """Each arriving frame with the latest track message of its camera at or
-    before it (state: that message).  Frames and messages are one tagged
-    stream; messages sort before frames at equal times."""
-    m = messages.dropDuplicates(["camera", "seq"]).select(
-        "camera", "ts", "seq", F.lit(0).alias("kind"),
+    """Each frame with the latest track message of its camera at or before it.
+
+    Frames and messages are one tagged stream; messages sort before frames at
+    equal times.  An hour that starts with a message needs no earlier one.  A
+    late message corrects the frames after it.
+    """
+    m = messages.select(
+        "camera", "ts", F.lit(0).alias("kind"), "seq",
         F.transform("tracks", lambda t: t["id"]).alias("track_ids"))
-    f = frames.dropDuplicates(["camera", "seq"]).select(
-        "camera", "ts", "seq", F.lit(1).alias("kind"),
+    f = frames.select(
+        "camera", "ts", F.lit(1).alias("kind"), "seq",
         F.lit(None).cast("array<bigint>").alias("track_ids"))
-    both = m.unionByName(f).withColumn("ts_us", F.unix_micros("ts"))
-    return both.groupBy("camera").applyInPandasWithState(
-        _latest,
+
+    def revise(rows: DataFrame) -> DataFrame:
+        line = (Window.partitionBy("camera", "stretch")
+                .orderBy("ts", "kind", "seq")
+                .rowsBetween(Window.unboundedPreceding, 0))
+        message = F.last(F.when(F.col("kind") == 0, F.struct(
+            "seq", "ts", "track_ids")), ignorenulls=True).over(line)
+        return (rows.dropDuplicates(["camera", "kind", "seq"])
+                .withColumn("m", message).where("kind = 1 and m is not null")
+                .select("camera", F.col("seq").alias("frame_seq"),
+                        F.col("ts").alias("frame_ts"),
+                        F.col("m.seq").alias("message_seq"),
+                        F.col("m.ts").alias("message_ts"),
+                        F.size("m.track_ids").alias("n_tracks"),
+                        "m.track_ids", "hour"))
+
+    run_timelines(m.unionByName(f), out, ["camera"], ["ts", "kind", "seq"],
+                  F.col("first.kind") == 0, revise)
+    return read_timelines(
+        frames.sparkSession, out, ["camera"],
         "camera string, frame_seq long, frame_ts timestamp, "
         "message_seq long, message_ts timestamp, n_tracks int, "
-        "track_ids array<bigint>",
-        "ts_us long, seq long, track_ids string",
-        "append", GroupStateTimeout.NoTimeout)
+        "track_ids array<bigint>")
 
 
 def stream_latest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames paired with their latest track message, run as two streams."""
-    out = run_dir(spark, "stream_latest_tracks")
-    frames = stream_table(spark, data_dir, "camera_frames")
-    msgs = stream_table(spark, data_dir, "track_messages")
-    run_available(latest_tracks_stream(frames, msgs), out)
-    return read_results(spark, out, ["camera", "frame_seq", "frame_ts",
-                                     "message_seq", "message_ts", "n_tracks",
-                                     "track_ids"])
+    return latest_tracks_stream(
+        stream_table(spark, data_dir, "camera_frames"),
+        stream_table(spark, data_dir, "track_messages"),
+        run_dir(spark, "stream_latest_tracks"))

@@ -111,10 +111,67 @@ def test_late_frames_pass(spark, work_dir):
     _arrive(spark, src, "camera_frames", [
         [frame(31, 0, 10)], [frame(1, 0, 1), frame(1, 5, 2), frame(31, 0, 10),
                              frame(31, 5, 11), frame(31, 20, 12)]])
-    run_available(jobs.throttle_stream(_stream(spark, src, "camera_frames")),
-                  out)
-    assert _rows(read_results(spark, out, ["seq"]), ["seq"]) == [
-        (1,), (10,), (12,)]
+    got = jobs.throttle_stream(_stream(spark, src, "camera_frames"), out)
+    assert _rows(got, ["seq"]) == [(1,), (10,), (12,)]
+
+
+def _deal_rows(spark, name, folder, parts):
+    """The table as files that hold its rows in no order of time, arriving
+    one by one."""
+    src = tempfile.mkdtemp(prefix="dealt-")
+    df = read_table(spark, data_dir(folder), name)
+    for i in range(parts):
+        df.where(F.pmod(F.xxhash64("seq"), F.lit(parts)) == i).coalesce(1) \
+            .write.parquet(f"{src}/{i}")
+    return _stream(spark, src, name)
+
+
+def test_files_out_of_order_change_nothing(spark, work_dir):
+    """Frames, messages and visits from one file or four are the same."""
+    frames = _deal_rows(spark, "camera_frames", "odd", 4)
+    got = jobs.throttle_stream(frames, f"{work_dir}/dealt-frames")
+    want = jobs.frame_throttle_stream(spark, data_dir("odd"))
+    assert _rows(got, ["camera", "seq"]) == _rows(want, ["camera", "seq"])
+    messages = _deal_rows(spark, "track_messages", "odd", 4)
+    got = jobs.latest_tracks_stream(frames, messages, f"{work_dir}/dealt-pairs")
+    want = camera.frame_track_asof(spark, data_dir("odd"))
+    columns = ["camera", "frame_seq", "message_seq", "n_tracks"]
+    assert _rows(got, columns) == _rows(want, columns)
+    got = jobs.visit_stream(messages, f"{work_dir}/dealt-visits")
+    assert _rows(got, got.columns) == _plain_visits(spark, "odd")
+
+
+def _plain_visits(spark, folder):
+    seen = {}
+    for r in read_table(spark, data_dir(folder), "track_messages") \
+            .dropDuplicates(["camera", "seq"]).collect():
+        for track in {t["id"] for t in r["tracks"]} - {None}:
+            seen.setdefault((r["camera"], track), []).append(r["ts"])
+    visits = []
+    for key, times in seen.items():
+        run = []
+        for ts in [*sorted(times), None]:
+            if run and (ts is None or ts - run[-1] > dt.timedelta(minutes=30)):
+                visits.append((*key, run[0], run[-1], len(run),
+                               (run[-1] - run[0]).total_seconds()))
+                run = []
+            run.append(ts)
+    return sorted(visits)
+
+
+def test_a_late_sighting_joins_two_visits(spark, work_dir):
+    def message(minute, seq):
+        return ("cam", dt.datetime(2024, 3, 1, 9) + dt.timedelta(
+            minutes=minute), seq, [(7, [0, 0, 1, 1]), (7, [2, 2, 3, 3])])
+    src, out = tempfile.mkdtemp(prefix="late-"), f"{work_dir}/late-visits"
+    stream = _stream(spark, src, "track_messages")
+    _arrive(spark, src, "track_messages", [[message(50, 1), message(110, 2)]])
+    got = jobs.visit_stream(stream, out)
+    assert _rows(got, ["sightings", "seconds"]) == [(1, 0.0), (1, 0.0)]
+    spark.createDataFrame([message(80, 3)], SCHEMAS["track_messages"]) \
+        .coalesce(1).write.parquet(f"{src}/late")
+    assert _rows(jobs.visit_stream(stream, out), ["sightings", "seconds"]) == [
+        (3, 3600.0)]
 
 
 def test_gather_stream_equals_batch(spark):
@@ -155,10 +212,8 @@ def test_throttle_example(spark, work_dir):
     spark.createDataFrame(rows, SCHEMAS["camera_frames"]).coalesce(1) \
         .write.mode("overwrite").parquet(f"{src}/f")
     out = f"{work_dir}/throttle"
-    run_available(jobs.throttle_stream(_stream(spark, src, "camera_frames"),
-                                       fps=10), out)
-    assert sorted(r["seq"] for r in read_results(spark, out, ["seq"])
-                  .collect()) == [0, 2, 4]
+    got = jobs.throttle_stream(_stream(spark, src, "camera_frames"), out, 10)
+    assert sorted(r["seq"] for r in got.collect()) == [0, 2, 4]
 
 
 def test_message_ingest_resumes(spark, work_dir):
