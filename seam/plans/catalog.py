@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seam.functions.text import null_if_missing, strip_ws, trim_spaces
 from seam.operators.ranking import ranks_within, seeded_order
+from seam.operators.tfidf import hashed_counts
 from seam.session import run_dir
 from seam.sources.sinks import write_table
 from seam.sources.tables import read_table
@@ -54,6 +55,11 @@ def cleaned_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_catalog(read_table(spark, data_dir, "garments"))
 
 
+def catalog_hashed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each catalog item's search tokens in hash buckets."""
+    return hashed_counts(cleaned_catalog(spark, data_dir), "id")
+
+
 def write_catalog(catalog: DataFrame, path: str) -> str:
     """Write the cleaned catalog partitioned by segment; reruns overwrite."""
     return write_table(catalog, path, mode="overwrite",

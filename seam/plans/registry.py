@@ -124,15 +124,21 @@ def append_to_registry(appended: DataFrame, table_path: str,
 
 
 def registry_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows created from 2024-03-16 onwards appended after the earlier
-    registry, written to a registry table and its text mirror."""
+    """Rows created from 2024-03-16 onwards appended to the table that holds
+    the earlier registry, and to its text mirror."""
     users = _registry(spark, data_dir)
     cutoff = F.lit(APPEND_CUTOFF).cast("timestamp")
     existing = users.where(F.col("created_at") < cutoff)
     batch = users.where(~(F.col("created_at") < cutoff)
                         | F.col("created_at").isNull())
     out = run_dir(spark, "registry_append")
-    appended = append_batch(existing, batch)
+    cleaned = [c.alias(n) for n, c in _clean_columns().items()]
+    write_table(existing.select(
+        F.col("id").alias("new_id"), F.col("id").alias("source_id"),
+        strip_ws("user_id").alias("user_id"), *cleaned, "created_at"),
+        f"{out}/registry")
+    appended = append_batch(spark.read.parquet(f"{out}/registry").select(
+        F.col("new_id").alias("id")), batch)
     return append_to_registry(appended, f"{out}/registry", f"{out}/mirror")
 
 

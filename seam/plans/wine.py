@@ -10,7 +10,10 @@ coefficient-sized statistics ever reach the Spark driver.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +23,7 @@ from seam.operators.ranking import ranks_within
 from seam.operators.stats import (average_ranks, exact_quantiles,
                                   gaussian_kde_grid, join_small, pearson,
                                   unpivot)
-from seam.session import cut_lineage, run_dir
+from seam.session import cut_lineage, run_dir, shared_dir
 from seam.sources.sinks import write_table
 from seam.sources.tables import WINE_MEASURES, read_table
 
@@ -289,18 +292,42 @@ def score_linear(wine: DataFrame, model: DataFrame,
     return out.withColumn("grade", F.bround("prediction", 0).cast("int"))
 
 
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the linear models of a data folder are kept, one version per
+    fit."""
+    return f"{shared_dir(spark)}/wine-linear-models/{crc32(data_dir.encode())}"
+
+
+def load_linear_models(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The models that were fitted last on a data folder, if there are any."""
+    schema = T.StructType([*MODEL_SCHEMA.fields,
+                           T.StructField("fitted_at", T.TimestampType())])
+    try:
+        fits = spark.read.schema(schema).parquet(_model_folder(spark, data_dir))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    latest = fits.agg(F.max("fitted_at")).first()[0]
+    return None if latest is None else fits.where(
+        F.col("fitted_at") == latest).drop("fitted_at")
+
+
 def wine_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-segment least-squares coefficients, saved with their features."""
+    """Per-segment least-squares coefficients, saved with their features for
+    scoring."""
     model = fit_linear_models(_wine(spark, data_dir), SERVING_FEATURES)
-    path = save_model(model, run_dir(spark, "wine_linear_fit") + "/model")
-    return spark.read.parquet(path)
+    write_table(model.withColumn("fitted_at", F.current_timestamp()),
+                _model_folder(spark, data_dir), mode="append")
+    saved = load_linear_models(spark, data_dir)
+    return model if saved is None else saved
 
 
 def _saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    wine = _wine(spark, data_dir)
-    path = save_model(fit_linear_models(wine, SERVING_FEATURES),
-                      run_dir(spark, "wine_score") + "/model")
-    return score_linear(wine, spark.read.parquet(path))
+    """Scores of the saved models; only a data folder without any is fitted."""
+    model = load_linear_models(spark, data_dir)
+    return score_linear(_wine(spark, data_dir), wine_linear_fit(
+        spark, data_dir) if model is None else model)
 
 
 def wine_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +425,7 @@ def split_ordered(wine: DataFrame, test: float = 0.3) -> DataFrame:
     ).drop("_rank", "_n")
 
 
-def _usable(df: DataFrame, features: dict[str, list[str]]) -> DataFrame:
+def usable_rows(df: DataFrame, features: dict[str, list[str]]) -> DataFrame:
     cond = F.lit(False)
     for seg, feats in features.items():
         ok = F.col("segment") == seg
@@ -426,7 +453,7 @@ def wine_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     test mse, r2 and rounded accuracy.  Scaling statistics and the model
     are saved per segment."""
     wine = _wine(spark, data_dir)
-    split = cut_lineage(_usable(split_ordered(wine), SERVING_FEATURES))
+    split = cut_lineage(usable_rows(split_ordered(wine), SERVING_FEATURES))
     train = split.where(F.col("split") == "train")
     out = run_dir(spark, "wine_train_evaluate")
     scaling = fit_standardizer(train, WINE_MEASURES)
@@ -444,7 +471,7 @@ def wine_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.regression import RandomForestRegressor
     wine = _wine(spark, data_dir)
     feats = {s: WINE_MEASURES for s in SERVING_FEATURES}
-    split = cut_lineage(_usable(split_ordered(wine), feats))
+    split = cut_lineage(usable_rows(split_ordered(wine), feats))
     assembler = VectorAssembler(inputCols=WINE_MEASURES, outputCol="features")
     out = run_dir(spark, "wine_forest")
     parts = []
@@ -464,7 +491,7 @@ def wine_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardised_split(spark, wine, feats):
-    split = _usable(split_ordered(wine), feats)
+    split = usable_rows(split_ordered(wine), feats)
     train = split.where(F.col("split") == "train")
     stats = fit_standardizer(train, WINE_MEASURES)
     return apply_standardizer(split, stats, WINE_MEASURES)
