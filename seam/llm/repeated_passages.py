@@ -4,8 +4,8 @@ A passage repeats if 13 consecutive words of it also start in another
 document.  Equal windows have equal anchors (the window's five words with the
 smallest hash), so text around an anchor that only one document has needs no
 further look.  The rest goes to shards by anchor: each shard confirms which
-windows recur, compiles them into an Aho-Corasick automaton and streams its
-text through it to find every occurrence.
+windows recur, compiles them into an Aho-Corasick automaton and streams
+all its text through it to find every occurrence.
 """
 
 from __future__ import annotations
@@ -19,15 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seam.llm.groups import sorted_groups
 from seam.llm.words import mix, read_table, window_hashes, word_hashes
-from seam.session import run_dir
 
 WINDOW = 13
 ANCHOR = 5
 CROWDED = 5_000
 SHARD_PHRASES = 20_000
-EVERYTHING = (1 << 31) - 1
+SALTS = 64
 
 
 def anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -52,37 +50,45 @@ def _list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "int64"), "anchor": np.concatenate(found or [[]]).astype("int64")})
 
 
-def _cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The stretch of windows around each repeated anchor, as text.
+def _cut_phrases(only_crowded: bool = False):
+    """Cut out the stretch of windows around each repeated anchor, as text.
 
     An anchor of very many documents, such as one in a common line, would
     gather their varying surroundings in one shard.  Its windows go out one
-    by one under their own hash instead, so only equal ones meet.  A phrase
-    that a document repeats is one row with all its places.
+    by one under their own hash instead, so only equal ones meet, and those
+    are dealt over ``SALTS`` shards.  A phrase that a document repeats is one
+    row with all its places.
     """
-    for batch in batches:
-        rows: dict[tuple, list[int]] = {}
-        for key, text, shared, crowded in zip(
-                batch["doc_id"], batch["text"], batch["shared"],
-                batch["crowded"]):
-            words = text.encode().split()
-            place, anchor = anchors(words)
-            wanted = np.isin(anchor, np.asarray(shared, np.int64))
-            alone = np.isin(anchor, np.asarray(crowded, np.int64))
-            cuts = np.flatnonzero(np.diff(place, prepend=-1) | alone)
-            for a, b in zip(cuts, np.append(cuts[1:], len(place))):
-                if not wanted[a]:
-                    continue
-                phrase = words[a:b + WINDOW - 1]
-                shard = int(anchor[a])
-                if alone[a]:
-                    shard = int(mix(window_hashes(
-                        word_hashes(phrase), WINDOW)).view(np.int64)[0])
-                rows.setdefault((shard, key, b" ".join(phrase)), []).append(a)
-        yield pd.DataFrame(
-            [(shard, key, places, phrase.decode())
-             for (shard, key, phrase), places in rows.items()],
-            columns=["shard", "doc_id", "places", "phrase"])
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows: dict[tuple, list[int]] = {}
+            for key, text, version, shared, crowded in zip(
+                    batch["doc_id"], batch["text"], batch["version"],
+                    batch["shared"], batch["crowded"]):
+                words = text.encode().split()
+                place, anchor = anchors(words)
+                alone = np.isin(anchor, np.asarray(crowded, np.int64))
+                wanted = alone if only_crowded else np.isin(
+                    anchor, np.asarray(shared, np.int64))
+                cuts = np.flatnonzero(np.diff(place, prepend=-1) | alone)
+                for a, b in zip(cuts, np.append(cuts[1:], len(place))):
+                    if not wanted[a]:
+                        continue
+                    phrase = words[a:b + WINDOW - 1]
+                    shard, salt = int(anchor[a]), 0
+                    if alone[a]:
+                        shard = int(mix(window_hashes(
+                            word_hashes(phrase), WINDOW)).view(np.int64)[0])
+                        salt = key % SALTS
+                    rows.setdefault((shard, salt, key, version,
+                                     b" ".join(phrase)), []).append(a)
+            yield pd.DataFrame(
+                [(*row, phrase.decode(), places)
+                 for (*row, phrase), places in rows.items()],
+                columns=["shard", "salt", "doc_id", "version", "phrase",
+                         "places"])
+    return cut
 
 
 class Letters(dict):
@@ -113,66 +119,78 @@ def _merged(places, ranges: list[tuple[int, int]]
 def _covered(rows: pd.DataFrame, first: dict[str, int], letters: Letters
              ) -> pd.DataFrame:
     """Stretches of the phrases in ``rows`` (sorted by doc_id) whose windows
-    an earlier document has.  ``first`` keeps the first document of each
-    phrase and window.  A phrase met before is covered from end to end; only
-    new ones are searched for windows they share with others."""
-    out, fresh = [], []
+    an earlier document has.
+
+    ``first`` keeps the first document of each window.  Phrases and windows
+    that another document has as well go into the automaton, which then finds
+    all their places in every phrase; equal phrases are read once.
+    """
     automaton = ahocorasick.Automaton()
-    for key, places, text in zip(rows["doc_id"].tolist(), rows["places"],
-                                 rows["phrase"]):
-        if first.setdefault(text, key) < key:
-            whole = [(0, text.count(" ") + 1)]
-            out += [(key, a, b) for a, b in _merged(places, whole)]
+    phrases: dict[str, str] = {}
+    owners: dict[str, int | None] = {}
+    for key, text in zip(rows["doc_id"].tolist(), rows["phrase"]):
+        if text not in phrases:
+            phrases[text] = "".join(map(letters.__getitem__, text.split(" ")))
+            owners[text] = key
+        elif owners[text] in (key, None):
             continue
-        phrase = "".join(map(letters.__getitem__, text.split(" ")))
-        fresh.append((key, places, phrase))
+        else:
+            phrase, owner, owners[text] = phrases[text], owners[text], None
+            automaton.add_word(phrase, (first.get(phrase, owner), len(phrase)))
+            continue
+        phrase = phrases[text]
         for i in range(len(phrase) - WINDOW + 1):
             window = phrase[i:i + WINDOW]
             if first.setdefault(window, key) < key:
-                automaton.add_word(window, first[window])
+                automaton.add_word(window, (first[window], WINDOW))
+    out = []
     if len(automaton):
         automaton.make_automaton()
-        for key, places, phrase in fresh:
-            found = [(end + 1 - WINDOW, end + 1)
-                     for end, owner in automaton.iter(phrase) if owner < key]
-            if found:
-                out += [(key, a, b) for a, b in _merged(places, found)]
-    return pd.DataFrame(out, columns=["doc_id", "a", "b"])
+        found = {text: [(end + 1 - size, end + 1, owner)
+                        for end, (owner, size) in automaton.iter(phrase)]
+                 for text, phrase in phrases.items()}
+        for key, version, text, places in zip(
+                rows["doc_id"].tolist(), rows["version"].tolist(),
+                rows["phrase"], rows["places"]):
+            earlier = [(a, b) for a, b, owner in found[text] if owner < key]
+            if earlier and len(places):
+                out += [(key, version, a, b)
+                        for a, b in _merged(places, earlier)]
+    return pd.DataFrame(out, columns=["doc_id", "version", "a", "b"])
 
 
 def _search_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Search whole groups together, about ``SHARD_PHRASES`` phrases at a time;
-    a larger group is searched in slices that share what came first."""
-    waiting, rows = [], 0
-    for group in sorted_groups(batches, ["shard"]):
-        if len(group) < 2:
-            continue
-        if len(group) > SHARD_PHRASES:
-            first, letters = {}, Letters()
-            for start in range(0, len(group), SHARD_PHRASES):
-                yield _covered(group.iloc[start:start + SHARD_PHRASES], first,
-                               letters)
+    """Search whole shards together, about ``SHARD_PHRASES`` phrases at a time;
+    a larger one is searched in slices that share what came first."""
+    rows, first, letters = None, {}, Letters()
+    for batch in batches:
+        rows = batch if rows is None else pd.concat([rows, batch])
+        if len(rows) < SHARD_PHRASES:
             continue
-        waiting.append(group)
-        rows += len(group)
-        if rows >= SHARD_PHRASES:
-            yield _covered(pd.concat(waiting).sort_values(
-                "doc_id", kind="stable"), {}, Letters())
-            waiting, rows = [], 0
-    if waiting:
-        yield _covered(pd.concat(waiting).sort_values(
-            "doc_id", kind="stable"), {}, Letters())
+        shard = rows["shard"].to_numpy()
+        cut = np.searchsorted(shard, shard[-1])
+        if cut:
+            yield _covered(rows[:cut].sort_values("doc_id", kind="stable"),
+                           first, letters)
+            rows, first, letters = rows[cut:], {}, Letters()
+        else:
+            yield _covered(rows, first, letters)
+            rows = None
+    if rows is not None:
+        yield _covered(rows.sort_values("doc_id", kind="stable"), first, letters)
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for key, text, ranges in zip(batch["doc_id"], batch["text"],
-                                     batch["ranges"]):
+        for key, text, version, ranges in zip(
+                batch["doc_id"], batch["text"], batch["version"],
+                batch["ranges"]):
             words = text.encode().split() if text else []
             kept, at = [], 0
             if ranges is not None and len(words) >= WINDOW:
-                for r in sorted((r["a"], r["b"]) for r in ranges):
+                for r in sorted((r["a"], r["b"]) for r in ranges
+                                if r["version"] == version):
                     kept += words[at:max(at, r[0])]
                     at = max(at, r[1])
             kept += words[at:]
@@ -193,37 +211,42 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     its text, and rows that share a doc_id do not count as repeats of each
     other.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "repeated-passages")
-    texts = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", "text")
-    # Whole copies go without a search, and only their first is compared.
-    hashes = texts.select("doc_id", F.xxhash64("text").alias("h"),
-                          F.crc32("text").alias("c"))
-    first = hashes.groupBy("h", "c").agg(F.min("doc_id").alias("first"),
-                                         F.count(F.lit(1)).alias("n"))
-    (hashes.join(first.where("n > 1"), ["h", "c"]).where("doc_id > first")
-     .select("doc_id").distinct().write.parquet(f"{folder}/copies"))
-    copies = spark.read.parquet(f"{folder}/copies")
-
-    listed = texts.mapInPandas(_list_anchors, "doc_id long, anchor long")
-    shared = (_with_counts(listed).join(copies, "doc_id", "left_anti")
-              .groupBy("doc_id").agg(
-                  F.collect_list("anchor").alias("shared"),
-                  F.collect_list(F.when(F.col("n") > CROWDED, F.col("anchor")))
-                  .alias("crowded")))
-    phrases = texts.join(shared, "doc_id").mapInPandas(
-        _cut_phrases, "shard long, doc_id long, places array<int>, phrase string")
-    covered = (phrases.repartition("shard")
-               .sortWithinPartitions("shard", "doc_id")
-               .mapInPandas(_search_shards, "doc_id long, a int, b int"))
-    whole = texts.select("doc_id").join(copies, "doc_id").select(
-        "doc_id", F.lit(0).alias("a"), F.lit(EVERYTHING).alias("b"))
-    ranges = covered.union(whole).groupBy("doc_id").agg(
-        F.collect_list(F.struct("a", "b")).alias("ranges"))
-    return docs.select("doc_id", "text").join(ranges, "doc_id", "left"
-                                              ).mapInPandas(
-        _remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    # Rows that share a doc_id are told apart by a checksum of their text.
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    known = "doc_id is not null and text is not null"
+    texts = rows.where(known)
+    shared = _with_counts(texts.mapInPandas(
+        _list_anchors, "doc_id long, anchor long")).groupBy("doc_id").agg(
+            F.collect_set("anchor").alias("shared"),
+            F.collect_set(F.when(F.col("n") > CROWDED, F.col("anchor")))
+            .alias("crowded"))
+    columns = ("shard long, salt int, doc_id long, version long, "
+               "phrase string, places array<int>")
+    phrases = texts.join(shared, "doc_id").mapInPandas(_cut_phrases(), columns)
+    # Each salted part of a crowded window also gets the window's first
+    # document, found before the rows are dealt.
+    first = (texts.join(shared.where("size(crowded) > 0"), "doc_id")
+             .mapInPandas(_cut_phrases(True), columns)
+             .groupBy("shard", "phrase")
+             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+             .where("n > 1").select(
+                 "shard", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+                 .alias("salt"), "doc_id",
+                 F.lit(0).cast("long").alias("version"), "phrase",
+                 F.array().cast("array<int>").alias("places")))
+    ranges = (phrases.unionByName(first).repartition("shard", "salt")
+              .sortWithinPartitions("shard", "salt", "doc_id")
+              .mapInPandas(_search_shards,
+                           "doc_id long, version long, a int, b int")
+              .groupBy("doc_id")
+              .agg(F.collect_list(F.struct("version", "a", "b"))
+                   .alias("ranges")))
+    result = "doc_id long, n_words long, n_removed long, kept_text string"
+    return texts.join(ranges, "doc_id", "left").mapInPandas(
+        _remove, result).unionByName(
+        rows.where(f"not ({known})").withColumn("ranges", F.lit(None).cast(
+            "array<struct<version:long,a:int,b:int>>")).mapInPandas(
+            _remove, result))
 
 
 def _with_counts(listed: DataFrame) -> DataFrame:
