@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -22,14 +23,13 @@ from seam.llm.words import read_table
 
 WINDOW = 3
 SURGE = 160
-DEEPEST = 100
 
 # Elements whose whole content is not text of the page.
 RAW = {"script", "style", "template", "textarea", "title", "xmp", "iframe",
-       "noembed", "noframes"}
+       "noembed", "noframes", "annotation", "annotation-xml"}
 UNREAD = {"head", "nav", "footer", "aside", "noscript", "svg",
           "select", "button", "object", "menu", "dialog", "canvas", "video",
-          "audio", "map", "math"}
+          "audio", "map"}
 # Elements that end the line before them and start a new one.
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details",
           "div", "dl", "dt", "fieldset", "figcaption", "figure", "form", "h1",
@@ -57,9 +57,13 @@ ASIDE_NAMES = {
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
     "sponsored", "subscribe", "toolbar", "widget"}
 
+# A quote opens a value only right after the equals sign.  A tag that is never
+# closed takes the rest of the page, as in browsers, so each character is read
+# once.
 _tag = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*+(?:\"[^\"]*\"|'[^']*'"
+    r"|[^\s>\"'][^\s>]*+)?+)*+)(?:>|\Z)", re.S)
 _names = re.compile(
     r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
     re.I)
@@ -74,9 +78,10 @@ LAYOUT = {"has", "with", "no", "without"}
 
 @dataclass
 class Line:
+    """A line of text and the innermost side part it is in (0: none)."""
     text: str
     article: bool
-    asides: tuple[int, ...]
+    aside: int
 
 
 @dataclass
@@ -84,7 +89,15 @@ class Element:
     """An open element, with what it is part of."""
     name: str
     article: bool
-    asides: tuple[int, ...]
+    aside: int
+    unread: bool
+
+
+@dataclass
+class Aside:
+    """A side part and the one around it."""
+    around: int
+    by_readers: bool
 
 
 def _aside_words(attributes: str) -> set[str]:
@@ -97,33 +110,51 @@ def _aside_words(attributes: str) -> set[str]:
     return found & ASIDE_NAMES
 
 
-def _close(opened: list[Element], names: set[str], within: set[str]) -> None:
-    """Close the outermost open element of ``names`` inside the innermost of
-    ``within``, and all it holds."""
-    end = len(opened)
-    for i in range(len(opened) - 1, 0, -1):
-        if opened[i].name in names:
-            end = i
-            if len(names) == 1:
+class Opened(list):
+    """The open elements, outermost first."""
+
+    def __init__(self, first: Element):
+        super().__init__([first])
+        self.names = Counter()
+
+    def open(self, element: Element) -> None:
+        self.append(element)
+        self.names[element.name] += 1
+
+    def close(self, names: set[str], within: set[str]) -> None:
+        """Close the outermost open element of ``names`` inside the innermost
+        of ``within``, and all it holds."""
+        if not any(self.names[name] for name in names):
+            return
+        end = len(self)
+        for i in range(len(self) - 1, 0, -1):
+            if self[i].name in names:
+                end = i
+                if len(names) == 1:
+                    break
+            elif self[i].name in within:
                 break
-        elif opened[i].name in within:
-            break
-    del opened[end:]
+        self.names.subtract(e.name for e in self[end:])
+        del self[end:]
 
 
-def _without_asides(lines: list[Line], by_readers: list[bool]) -> list[Line]:
+def _without_asides(lines: list[Line], asides: list[Aside]) -> list[Line]:
     """Lines outside all asides.  An element that holds the article or most of
     the text is no aside, whatever its name."""
-    held, articles = [0] * len(by_readers), [0] * len(by_readers)
+    held, articles = [0] * len(asides), [0] * len(asides)
     for line in lines:
-        for n in line.asides:
-            held[n] += len(line.text)
-            articles[n] += len(line.text) * line.article
-    total = sum(len(line.text) for line in lines)
-    real = {n for n, size in enumerate(held)
-            if size <= total * (0.8 if by_readers[n] else 0.5)}
+        held[line.aside] += len(line.text)
+        articles[line.aside] += len(line.text) * line.article
+    for n in range(len(asides) - 1, 0, -1):
+        held[asides[n].around] += held[n]
+        articles[asides[n].around] += articles[n]
+    real = {n for n in range(1, len(asides)) if held[n] <= held[0] * (
+        0.8 if asides[n].by_readers else 0.5)}
     while True:
-        kept = [line for line in lines if real.isdisjoint(line.asides)]
+        hidden = [False] * len(asides)
+        for n in range(1, len(asides)):
+            hidden[n] = n in real or hidden[asides[n].around]
+        kept = [line for line in lines if not hidden[line.aside]]
         largest = max(real, key=lambda n: (articles[n], -n), default=None)
         # Menus have short lines only; an article outweighs them.
         if largest is None or any(line.article for line in kept) or (
@@ -138,23 +169,22 @@ def page_lines(page: str) -> list[Line]:
     """Text lines outside everything marked as not being the main text, each
     with whether it is in an ``article`` or ``main`` element."""
     lines: list[Line] = []
-    parts: dict[tuple[int, ...], list[str]] = {}
-    by_readers: list[bool] = []
-    opened = [Element("html", False, ())]
-    skipped, depth = "", 0
+    parts: dict[int, list[str]] = {}
+    asides = [Aside(0, False)]
+    opened = Opened(Element("html", False, 0, False))
     at = 0
 
     def end_line() -> None:
-        for asides, texts in parts.items():
+        for aside, texts in parts.items():
             text = " ".join(html.unescape("".join(texts)).split())
             if text:
-                lines.append(Line(text, opened[-1].article, asides))
+                lines.append(Line(text, opened[-1].article, aside))
         parts.clear()
 
     while True:
         found = _tag.search(page, at)
-        if not skipped:
-            parts.setdefault(opened[-1].asides, []).append(
+        if not opened[-1].unread:
+            parts.setdefault(opened[-1].aside, []).append(
                 page[at:found.start() if found else len(page)])
         if not found:
             break
@@ -167,42 +197,38 @@ def page_lines(page: str) -> list[Line]:
                 page, at)
             at = end.end() if end else len(page)
             continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
         if name == "br":
-            parts.setdefault(opened[-1].asides, []).append(" ")
+            parts.setdefault(opened[-1].aside, []).append(" ")
             continue
         if name in BLOCKS:
             end_line()
         if closing:
-            _close(opened, {name}, CLOSES[name][1] if name in CLOSES else
+            opened.close({name}, CLOSES[name][1] if name in CLOSES else
                    BLOCKS if name not in BLOCKS else
                    {"td", "th"} if name != "table" else set())
             continue
         if name in LEAVES_P:
-            _close(opened, {"p"}, {"td", "th"})
+            opened.close({"p"}, {"td", "th"})
         if name in CLOSES:
-            _close(opened, *CLOSES[name])
+            opened.close(*CLOSES[name])
         if name in VOID or found[3].endswith("/"):
             continue
-        if name in UNREAD or name == "header" and not opened[-1].article:
-            skipped, depth = name, 1
-            continue
-        article, asides = opened[-1].article, opened[-1].asides
+        if name == "body":
+            opened.close({"head"}, set())
+        within = opened[-1]
+        article, aside = within.article, within.aside
+        unread = within.unread or name in UNREAD or (
+            name == "header" and not article)
         if name in ("article", "main"):
             article = True
-        elif name not in ("html", "body"):
+        elif name not in ("html", "body") and not unread:
             words = _aside_words(found[3])
-            if (words or name == "form") and len(asides) < DEEPEST:
-                asides += (len(by_readers),)
-                by_readers.append(bool(words & READERS))
-        opened.append(Element(name, article, asides))
+            if words or name == "form":
+                asides.append(Aside(aside, bool(words & READERS)))
+                aside = len(asides) - 1
+        opened.open(Element(name, article, aside, unread))
     end_line()
-    return _without_asides(lines, by_readers)
+    return _without_asides(lines, asides)
 
 
 def main_text(page: str | None) -> str:

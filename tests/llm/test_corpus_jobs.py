@@ -3,6 +3,7 @@ include nulls, empty and long texts, copies and clashing column names."""
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -158,6 +159,21 @@ def test_left_out_end_tags_end_an_aside():
             "One text", "Two texts", "Three texts", "Four texts", "End"]
 
 
+def test_main_text_of_broken_pages():
+    article = "<article><p>One text</p></article>"
+    for before in ("<div><nav>Home</div>", "<div><header>Home</div>",
+                   "<head><meta charset=x><body>", "<form>" * 300):
+        assert extraction.main_text(before + article) == "One text", before
+    assert extraction.main_text(
+        "<article><p title=it's>Say <math><mi>x</mi><annotation>\\x"
+        "</annotation></math> it's</p></article>") == "Say x it's"
+    for tag in ("<a ", "<div>", "<form>", "<nav>", "<p", "<!x ", "<a b=\">\" ",
+                "<p>", "<li>", "<td>", "</b>", "<b class=ad>"):
+        start = time.perf_counter()
+        extraction.main_text(article + tag * (1_000_000 // len(tag)))
+        assert time.perf_counter() - start < 10, tag
+
+
 def test_quality_learns_from_labels(spark):
     draw = random.Random(2)
     good, bad = ["the", "tree", "stands", "here"], ["buy$$$", "now!!!", "win"]
@@ -289,6 +305,16 @@ def test_repeated_passages_match_all_windows(docs, rows, no_docs, monkeypatch,
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeats_are_told_apart_where_ids_are_shared(spark):
+    one, two = ("".join(f"{w}{i} " for i in range(20)).strip() for w in "ab")
+    rows = [(1, one), (2, one), (2, two), (2, None), (None, one), (None, None)]
+    got = repeated_passages.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, got)) == Counter([
+        (1, 20, 0, one), (2, 20, 20, ""), (2, 20, 0, two), (2, 0, 0, ""),
+        (None, 20, 0, one), (None, 0, 0, "")])
+
+
 def test_hilbert_steps_move_to_a_neighbour(spark):
     grid = spark.range(512).selectExpr(
         "cast(id as int) i", "cast(id % 8 as int) x",
