@@ -92,6 +92,33 @@ def ranks_within(df: DataFrame, group: list[str], order: list[str],
     ).drop("_pid", "_pos", "_first", "_offset", "_gk")
 
 
+def split_by_rank(df: DataFrame, group: list[str], order: list[str],
+                  parts: dict[str, Column], rest: str) -> DataFrame:
+    """Add ``split``: the name of the first of ``parts`` whose last rank is not
+    below the row's rank in its group, or ``rest``.
+
+    ``parts`` gives last ranks in terms of ``n``, the group's size, in rising
+    order; ``order`` is unique within a group.  Only the keys are ranked, to
+    find the last one of each part.  Whole rows, however wide, are compared
+    with those and never sorted.
+    """
+    from seam.operators.stats import join_small
+    keys = df.select(F.struct(F.lit(0).alias("_all"), *group).alias("_g"),
+                     *order)
+    ranked = ranks_within(keys, ["_g"], order, "_rank")
+    sizes = ranked.groupBy("_g").agg(F.count(F.lit(1)).alias("n"))
+    at = F.struct(*order)
+    cuts = join_small(ranked, sizes, "_g").groupBy("_g").agg(*[
+        F.max(F.when(F.col("_rank") == last, at)).alias(f"_last_{i}")
+        for i, last in enumerate(parts.values())])
+    split = F.lit(rest)
+    for i, name in reversed(list(enumerate(parts))):
+        split = F.when(at <= F.col(f"_last_{i}"), name).otherwise(split)
+    return join_small(
+        df.withColumn("_g", F.struct(F.lit(0).alias("_all"), *group)), cuts,
+        "_g", "left").select(*df.columns, split.alias("split"))
+
+
 def seeded_order(df: DataFrame, key: str, seed: int,
                  name: str = "shuffle_key") -> DataFrame:
     """A reproducible pseudo-random order: a hash of (seed, key).  Used as

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seam.operators import linear
-from seam.operators.ranking import ranks_within
+from seam.operators.ranking import ranks_within, split_by_rank
 from seam.operators.stats import (average_ranks, exact_quantiles,
                                   gaussian_kde_grid, join_small, pearson,
                                   unpivot)
@@ -379,20 +379,15 @@ def _seeded_ranks(wine: DataFrame, seed: int) -> DataFrame:
                         ["_h", "row_id"], "_rank")
 
 
-def _segment_sizes(wine: DataFrame) -> DataFrame:
-    return wine.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
-
-
 def split_shuffled(wine: DataFrame, test_size: float = 0.3,
                    seed: int = SEED) -> DataFrame:
     """Exactly floor(n * test_size) seeded-random test rows per segment.
     The order is a hash of (seed, row_id), so partitioning never changes
     membership."""
-    ranked = join_small(_seeded_ranks(wine, seed), _segment_sizes(wine),
-                        "segment")
-    split = F.when(F.col("_rank") <= F.floor(F.col("_n") * test_size),
-                   "test").otherwise("train")
-    return ranked.withColumn("split", split).drop("_h", "_rank", "_n")
+    return split_by_rank(
+        wine.withColumn("_h", F.xxhash64(F.lit(seed), F.col("row_id"))),
+        ["segment"], ["_h", "row_id"],
+        {"test": F.floor(F.col("n") * test_size)}, "train").drop("_h")
 
 
 def wine_split_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,12 +412,8 @@ def wine_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_ordered(wine: DataFrame, test: float = 0.3) -> DataFrame:
     """The first round-half-even(test * n) rows of each segment by row_id are
     'test', the rest 'train'."""
-    ranked = join_small(ranks_within(wine, ["segment"], ["row_id"], "_rank"),
-                        _segment_sizes(wine), "segment")
-    cut = F.bround(F.col("_n") * test, 0)
-    return ranked.withColumn(
-        "split", F.when(F.col("_rank") <= cut, "test").otherwise("train")
-    ).drop("_rank", "_n")
+    return split_by_rank(wine, ["segment"], ["row_id"],
+                         {"test": F.bround(F.col("n") * test, 0)}, "train")
 
 
 def usable_rows(df: DataFrame, features: dict[str, list[str]]) -> DataFrame:
