@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seam.operators.stats import exact_quantiles
 from seam.plans.detections import select_primary
 from seam.plans.requests import parse_requests
 from seam.session import run_dir
@@ -84,12 +85,15 @@ def completion_latency(profiles: DataFrame, records: DataFrame
     slots = profiles.select("request_id", "slot", "requested_at")
     j = slots.join(records.select("request_id", "slot", "completed_at"),
                    ["request_id", "slot"], "left")
-    lat = (F.unix_micros("completed_at") - F.unix_micros("requested_at")) \
-        / 1e6
-    return j.groupBy(_utc_day("requested_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("slots"),
-        F.count("completed_at").alias("completed"),
-        F.median(lat).alias("median_latency")).select(
+    timed = j.select(
+        _utc_day("requested_at").alias("day"), "completed_at", "request_id",
+        ((F.unix_micros("completed_at") - F.unix_micros("requested_at"))
+         / 1e6).alias("latency"))
+    medians = exact_quantiles(timed, ["day"], "latency", "request_id",
+                              {"median_latency": 0.5})
+    days = timed.groupBy("day").agg(F.count(F.lit(1)).alias("slots"),
+                                    F.count("completed_at").alias("completed"))
+    return days.join(medians, "day", "left").select(
         "day", "slots", "completed",
         (F.col("completed") / F.col("slots")).alias("share"),
         "median_latency")

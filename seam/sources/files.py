@@ -31,9 +31,10 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType,
     df = (spark.read.option("header", True).option("sep", sep)
           .option("nullValue", null_value).option("mode", "PERMISSIVE")
           .schema(text_schema).csv(path))
+    quotes = {"allowSingleQuotes": "true",
+              "allowBackslashEscapingAnyCharacter": "true"}
     for name, dtype in list_columns.items():
-        as_json = F.regexp_replace(F.col(name), "'", '"')
-        df = df.withColumn(name, F.from_json(as_json, dtype))
+        df = df.withColumn(name, F.from_json(F.col(name), dtype, quotes))
     return df
 
 

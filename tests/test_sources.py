@@ -33,6 +33,17 @@ def test_delimited_with_list_cells(spark):
     assert rows[1]["name"] is None and rows[1]["tags"] == []
 
 
+def test_list_cells_may_hold_apostrophes(spark):
+    folder = tempfile.mkdtemp(prefix="delim-")
+    with open(f"{folder}/users.tsv", "w", encoding="utf-8") as fh:
+        fh.write("tags\n[\"it's\", 'b']\n['it\\'s', 'say \"c\"']\n")
+    df = scan_delimited(
+        spark, folder, T.StructType([T.StructField("tags", T.StringType())]),
+        sep="\t", list_columns={"tags": T.ArrayType(T.StringType())})
+    assert sorted(r["tags"] for r in df.collect()) == [
+        ["it's", "b"], ["it's", 'say "c"']]
+
+
 def test_delimited_and_json_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="sink-")
     df = spark.createDataFrame([(1, "니트웨어"), (2, "셔츠")],
