@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seam.session import cut_lineage
+
+# Rows of one join key that a single task may read.
+ROWS_PER_PART = 100_000
+# Largest table of crowded keys that is broadcast.
+CROWDED_KEYS = 100_000
+
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column],
                     k: int, rank_col: str = "rank") -> DataFrame:
@@ -45,6 +52,36 @@ def salted_join(small: DataFrame, big: DataFrame, on: list[str],
     return small_s.join(big_s, [*on, "_salt"], how).drop("_salt")
 
 
+def spread_join(big: DataFrame, other: DataFrame, on: list[str],
+                how: str = "inner", counts: DataFrame | None = None,
+                rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Join in which no task reads all rows of a crowded key of ``big``.
+
+    Keys with more than ``rows_per_part`` rows are found by counting (or taken
+    from ``counts``: the key columns and ``n``).  Their rows are spread over as
+    many parts as needed, and the rows of ``other`` with that key are repeated
+    in each part.  ``how`` is "inner" or "left".
+    """
+    if counts is None:
+        counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("n"))
+    crowded = cut_lineage(counts.where(F.col("n") > rows_per_part).select(
+        *on, F.ceil(F.col("n") / rows_per_part).alias("_parts")))
+    keys = crowded.count()
+    if keys == 0:
+        return big.join(other, on, how)
+    if keys <= CROWDED_KEYS:
+        crowded = F.broadcast(crowded)
+    parts = F.coalesce("_parts", F.lit(1))
+    # The task's number keeps equal rows from meeting in one part, and stays
+    # the same when the task is run again.
+    spread = big.join(crowded, on, "left").withColumn("_part", F.pmod(
+        F.xxhash64(F.spark_partition_id(), *big.columns), parts)).drop("_parts")
+    repeated = other.join(crowded, on, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop(
+        "_parts")
+    return spread.join(repeated, [*on, "_part"], how).drop("_part")
+
+
 def ranks_within(df: DataFrame, group: list[str], order: list[str],
                  rank_col: str = "rank", partitions: int | None = None
                  ) -> DataFrame:
@@ -61,7 +98,6 @@ def ranks_within(df: DataFrame, group: list[str], order: list[str],
     partitioning even after an executor loss.  A hot group spans several
     range partitions, so skew never lands on one task.
     """
-    from seam.session import cut_lineage
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seam.operators.stats import exact_quantiles
 from seam.plans.detections import select_primary
 from seam.plans.requests import parse_requests
-from seam.session import run_dir
+from seam.session import cut_lineage, run_dir
 from seam.sources.sinks import write_json, write_table
 from seam.sources.tables import read_table
 
@@ -85,11 +85,11 @@ def completion_latency(profiles: DataFrame, records: DataFrame
     slots = profiles.select("request_id", "slot", "requested_at")
     j = slots.join(records.select("request_id", "slot", "completed_at"),
                    ["request_id", "slot"], "left")
-    timed = j.select(
-        _utc_day("requested_at").alias("day"), "completed_at", "request_id",
+    timed = cut_lineage(j.select(
+        _utc_day("requested_at").alias("day"), "completed_at",
         ((F.unix_micros("completed_at") - F.unix_micros("requested_at"))
-         / 1e6).alias("latency"))
-    medians = exact_quantiles(timed, ["day"], "latency", "request_id",
+         / 1e6).alias("latency")))
+    medians = exact_quantiles(timed, ["day"], "latency",
                               {"median_latency": 0.5})
     days = timed.groupBy("day").agg(F.count(F.lit(1)).alias("slots"),
                                     F.count("completed_at").alias("completed"))

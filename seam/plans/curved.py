@@ -79,7 +79,7 @@ def opposite_halves(wine: DataFrame) -> DataFrame:
     tested = round(0.3 * n)
     checked = tested + round(0.2 * (n - tested))
     one = rows.withColumn("group", F.lit(0))
-    middle = {name: exact_quantiles(one, ["group"], name, "row_id", {"m": 0.5})
+    middle = {name: exact_quantiles(one, ["group"], name, {"m": 0.5})
               .first()["m"] for name in ("alcohol", "ph")} if n else {}
     above = [F.col(c) > F.lit(m) for c, m in middle.items()]
     return ranked.select(
@@ -220,8 +220,7 @@ def wine_kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of radial-kernel regression of the quality grade, and of how far
     alcohol lies from its median (at most 3), on the ordered hold-out."""
     wine = read_table(spark, data_dir, "wine_samples")
-    middle = exact_quantiles(wine.select("segment", "row_id", "alcohol"),
-                             ["segment"], "alcohol", "row_id", {"middle": 0.5})
+    middle = exact_quantiles(wine, ["segment"], "alcohol", {"middle": 0.5})
     split = join_small(usable_rows(split_ordered(wine), SERVING_FEATURES),
                        middle, "segment").withColumn("deviation", F.least(
                            F.abs(F.col("alcohol") - F.col("middle")), F.lit(3)))

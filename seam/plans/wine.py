@@ -2,8 +2,8 @@
 forest models, and their evaluation.
 
 Profiling works on a long (row_id, segment, measure, value) form so that one
-aggregation covers every measure.  Exact quantiles and ranks use the
-range-partitioned operators in :mod:`seam.operators.stats`; linear models are
+aggregation covers every measure.  Exact quantiles and ranks come from counts
+of values (:mod:`seam.operators.stats`), not from sorted rows; linear models are
 solved from distributed moment sums (:mod:`seam.operators.linear`), so only
 coefficient-sized statistics ever reach the Spark driver.
 """
@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from seam.operators import linear
 from seam.operators.ranking import ranks_within, split_by_rank
-from seam.operators.stats import (average_ranks, exact_quantiles,
-                                  gaussian_kde_grid, join_small, pearson,
+from seam.operators.stats import (exact_quantiles, gaussian_kde_grid,
+                                  join_small, pearson, rank_correlation,
                                   unpivot)
 from seam.session import cut_lineage, run_dir, shared_dir
 from seam.sources.sinks import write_table
@@ -55,7 +55,7 @@ def describe(wine: DataFrame, measures: list[str]) -> DataFrame:
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = exact_quantiles(long, ["segment", "measure"], "value", "row_id",
+    quart = exact_quantiles(long, ["segment", "measure"], "value",
                             QUARTILES)
     return basic.join(quart, ["segment", "measure"], "left").select(
         "segment", "measure", "count", "mean", "std", "min", "q1", "median",
@@ -107,7 +107,7 @@ def iqr_fences(wine: DataFrame, measures: list[str], k: float = 1.5
                ) -> DataFrame:
     """(segment, measure, lower, upper) from exact quartiles."""
     q = exact_quantiles(_long(wine, measures), ["segment", "measure"],
-                        "value", "row_id", {"q1": 0.25, "q3": 0.75})
+                        "value", {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     return q.select("segment", "measure",
                     (F.col("q1") - k * iqr).alias("lower"),
@@ -141,7 +141,7 @@ def wine_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def wine_median_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute deviation of each value from its segment median."""
     long = _long(_wine(spark, data_dir), WINE_MEASURES)
-    med = exact_quantiles(long, ["segment", "measure"], "value", "row_id",
+    med = exact_quantiles(long, ["segment", "measure"], "value",
                           {"median": 0.5})
     vals = long.where(F.col("value").isNotNull())
     return join_small(vals, med, ["segment", "measure"]).select(
@@ -172,15 +172,10 @@ def wine_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman rho of each measure with quality (average ranks for ties),
     positioned from strongest positive to strongest negative."""
     wine = _wine(spark, data_dir)
-    long = unpivot(wine, ["row_id", "segment", "quality"], WINE_MEASURES) \
-        .where(F.col("value").isNotNull())
+    long = unpivot(wine, ["segment", "quality"], WINE_MEASURES).where(
+        F.col("value").isNotNull() & F.col("quality").isNotNull())
     group = ["segment", "measure"]
-    rv = average_ranks(long, group, "value", "row_id", "rank_v")
-    rq = average_ranks(long.select(*group, "row_id", "quality"), group,
-                       "quality", "row_id", "rank_q")
-    both = rv.join(rq.select(*group, "row_id", "rank_q"), [*group, "row_id"])
-    rho = both.groupBy(*group).agg(F.count(F.lit(1)).alias("n"),
-                                   pearson("rank_v", "rank_q").alias("rho"))
+    rho = rank_correlation(long, group, "value", "quality")
     pos = F.row_number().over(Window.partitionBy("segment").orderBy(
         F.col("rho").desc_nulls_last(), "measure"))
     return rho.select(*group, "n", "rho", pos.cast("int").alias("position"))

@@ -73,7 +73,7 @@ def test_exact_quantiles_match_numpy(spark):
     vals = rng.normal(size=1001).round(3)
     df = spark.createDataFrame([(int(i), "a", float(v)) for i, v in
                                 enumerate(vals)], "k long, g string, v double")
-    q = exact_quantiles(df, ["g"], "v", "k", {"q1": .25, "m": .5, "q3": .75})
+    q = exact_quantiles(df, ["g"], "v", {"q1": .25, "m": .5, "q3": .75})
     r = q.first()
     assert r["q1"] == pytest.approx(np.quantile(vals, .25))
     assert r["m"] == pytest.approx(np.quantile(vals, .5))
