@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every node's larger neighbours at its smallest one,
     then every node and its smaller neighbours at their smallest (large star
-    and small star), until each component is one star.  Minima are combined
+    and small star), until a round changes nothing.  Minima are combined
     before the shuffle and joins on a crowded node can be split, so no
     component has to fit in one task.  Each round is written to the shared
     folder, which keeps plans short and survives lost executors.
@@ -30,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct(), f"{folder}/0")
     before = None
-    for step in range(1, 100):
+    for step in count(1):
         # Large star: v > u goes to the smallest of u and its neighbours.
         both = stars.select("a", "b").union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(

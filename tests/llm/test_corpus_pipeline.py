@@ -53,3 +53,28 @@ def test_test_items_are_dropped_without_an_id(spark, work_dir):
     kept = corpus_pipeline.drop_test_items(
         spark, spark.createDataFrame(rows, DOCS), f"{work_dir}/items").collect()
     assert Counter(map(tuple, kept)) == Counter([rows[1], rows[3], rows[4]])
+
+
+def test_stages_keep_columns_named_like_their_own(spark, work_dir):
+    """Made-up good and bad texts with columns that a stage might use itself."""
+    folder = f"{work_dir}/clashing"
+    good, bad = "the tree stands here ", "buy$$$ now!!! win "
+    rows = [(i, f"{(good if i % 2 else bad) * 8}{i}", "a") for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(60)],
+                          "doc_id long, quality int").write.parquet(
+        f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, "an item that no document holds at all")],
+                          "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    names = ["row", "key", "score", "size", "copies", "col", "_score", "_text",
+             "_row", "_copy", "_copies"]
+    docs = docs.selectExpr("*", *[f"'{n} of its own' as {n}" for n in names])
+    want = Counter(tuple(r) for r in docs.collect() if r.doc_id % 2)
+    for stage in (corpus_pipeline.keep_good_text,
+                  corpus_pipeline.drop_test_items, corpus_pipeline.mix_sources):
+        columns = docs.columns
+        docs = stage(spark, docs, folder)
+        assert docs.columns == columns
+        assert Counter(map(tuple, docs.collect())) == want
