@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seam.llm.decontamination import find_test_items
 from seam.llm.mixing import copies_for_targets
 from seam.llm.near_duplicates import near_duplicate_classes
-from seam.llm.quality import ACCEPTED_FROM, score_quality
+from seam.llm.quality import ACCEPTED_FROM, is_held_out, score_quality
 from seam.llm.sharding import hilbert_shards
 from seam.llm.words import read_table, word_count
 from seam.session import run_dir
@@ -28,12 +28,14 @@ def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame,
                    folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.  It learns from the
+    labels that aren't held out for measuring it."""
     labelled = read_table(spark, folder, "documents", "doc_id", "text")
     labels = read_table(spark, folder, "labels", "doc_id", "quality").select(
-        "doc_id", F.col("quality").alias("label"))
-    return (score_quality(docs, labelled, labels, "_score")
-            .where(F.col("_score") >= ACCEPTED_FROM).select(docs.columns))
+        "doc_id", F.col("quality").alias("label")).where(~is_held_out())
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return (score_quality(rows, labelled, labels)
+            .where(F.col("score") >= ACCEPTED_FROM).select("row.*"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame,
@@ -50,12 +52,12 @@ def drop_test_items(spark: SparkSession, docs: DataFrame,
 
     Texts are searched under their hash, since doc_id may be null or repeated.
     """
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    keyed = docs.select(F.struct("*").alias("row"),
+                        F.xxhash64("text").alias("doc_id"), "text")
     found = find_test_items(
-        keyed.select(F.col("_text").alias("doc_id"), "text"),
-        read_table(spark, folder, "benchmark", "item_id", "text"))
-    return keyed.join(found.select(F.col("doc_id").alias("_text")).distinct(),
-                      "_text", "left_anti").select(docs.columns)
+        keyed, read_table(spark, folder, "benchmark", "item_id", "text"))
+    return keyed.join(found.select("doc_id").distinct(), "doc_id",
+                      "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame,
@@ -65,14 +67,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame,
     Documents are drawn under a hash of their row, since doc_id may be null or
     repeated.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("source", "doc_id", "text"))
+    keyed = docs.select(
+        F.struct("*").alias("row"), "source", word_count("text").alias("size"),
+        F.xxhash64("source", "doc_id", "text").alias("key"))
     copies = copies_for_targets(
-        keyed.select("_row", "source", word_count("text").alias("size")),
-        "_row", "source", "size").where("copies > 0").groupBy("_row").agg(
-            F.max("copies").alias("_copies"))
-    return (keyed.join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(docs.columns))
+        keyed.drop("row"), "key", "source", "size").where(
+        "copies > 0").groupBy("key").agg(F.max("copies").alias("copies"))
+    return (keyed.join(copies, "key")
+            .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row.*"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame,
