@@ -2,6 +2,7 @@
 checkpoint between two arriving files."""
 
 import datetime as dt
+import glob
 import tempfile
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir
 from seam.plans import attributes, camera
+from seam.session import shared_dir
 from seam.sources.tables import SCHEMAS, read_table
 from seam.streaming import histories, jobs
 from seam.streaming.runner import read_results, run_available
@@ -247,3 +249,18 @@ def test_latest_tracks_stream_equals_batch_asof(spark):
         want = norm(camera.frame_track_asof(spark, data_dir(folder))
                     .select(*cols))
         assert got == want
+
+
+@pytest.mark.parametrize("job, tables", [
+    ("attribute_gather_stream", ["attribute_events"]),
+])
+def test_small_files_share_a_batch(spark, job, tables):
+    folder = tempfile.mkdtemp(prefix="small-files-")
+    for name in tables:
+        read_table(spark, data_dir("odd"), name).repartition(3).write.parquet(
+            f"{folder}/{name}.parquet")
+    before = set(glob.glob(f"{shared_dir(spark)}/{job}/*"))
+    getattr(jobs, job)(spark, folder)
+    run, = set(glob.glob(f"{shared_dir(spark)}/{job}/*")) - before
+    for i in range(len(tables)):
+        assert len(glob.glob(f"{run}/checkpoint/sources/{i}/[0-9]*")) == 1
