@@ -257,6 +257,7 @@ def test_latest_tracks_stream_equals_batch_asof(spark):
     ("track_message_ingest", ["track_messages"]),
     ("stream_latest_tracks", ["camera_frames", "track_messages"]),
     ("person_visits", ["track_messages"]),
+    ("frame_throttle_stream", ["camera_frames"]),
 ])
 def test_small_files_share_a_batch(spark, job, tables):
     folder = tempfile.mkdtemp(prefix="small-files-")
