@@ -193,3 +193,16 @@ def test_topic_messages(spark):
     got = messages.topic_message_ingest(spark, folder).collect()
     assert sorted((r["event_id"], r["user_id"], r["k"]) for r in got) == [
         (1, 5, 3), (2, 5, None), (7, None, None)]
+
+
+def test_item_pairs_are_not_shuffled(spark):
+    """Items become pairs after the last shuffle, however many share a text."""
+    word = F.when(F.col("id") < 390, (F.col("id") % 2).cast("string"))
+    items = spark.range(400).select("id", F.array(
+        F.coalesce(word, F.lit("b"))).alias("tokens"))
+    found = similar.item_pairs(items)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    last = plan[:plan.index("Exchange")]
+    assert last.count("Generate explode") == 2
+    assert found.count() == found.distinct().count() == (
+        2 * 195 * 194 // 2 + 10 * 9 // 2)
