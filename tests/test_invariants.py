@@ -2,6 +2,7 @@
 Python versions, exact round trips or their defining laws."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from helpers import data_dir
 from seam.functions.geometry import iou
 from seam.operators.ranking import ranks_within
 from seam.operators.stats import exact_quantiles
-from seam.plans import camera, detections, recommend, registry, wine
+from seam.plans import (annotations, camera, detections, images, recommend,
+                        registry, wine)
 from seam.sources.tables import read_table
 
 
@@ -164,3 +166,18 @@ def test_recommend_plan_has_no_cartesian_or_python(spark):
         .queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_filters_do_not_rebuild_vertices(spark):
+    regions = annotations.annotation_regions(spark, data_dir("odd"))
+    filtered = annotations.filter_regions(regions)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString()
+             for df in (regions, filtered)]
+    assert plans[0].count("regexp_extract") == plans[1].count("regexp_extract")
+
+
+def test_few_image_results_are_held():
+    rows = pd.DataFrame({"image_id": range(1_001)})
+    held = list(images._per_image(dict, "image_id long")(iter([rows])))
+    assert max(map(len, held)) <= 200
+    assert pd.concat(held)["image_id"].tolist() == list(range(1_001))
