@@ -206,3 +206,16 @@ def test_item_pairs_are_not_shuffled(spark):
     assert last.count("Generate explode") == 2
     assert found.count() == found.distinct().count() == (
         2 * 195 * 194 // 2 + 10 * 9 // 2)
+
+
+def test_blocks_of_texts_change_nothing(spark, monkeypatch):
+    """Texts are compared block by block; their pairs are never shuffled."""
+    flat = annotations.flatten_catalog(parse_documents(read_table(
+        spark, data_dir("odd"), "annotation_docs")))
+
+    def nearest():
+        return sorted((*r[:5], round(r["score"], 9))
+                      for r in similar.nearest_garments(flat).collect())
+    whole = nearest()
+    monkeypatch.setattr(similar, "BLOCK_TEXTS", 60)
+    assert whole and nearest() == whole
