@@ -156,26 +156,29 @@ def attribute_gather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- votes
 
 def _new_estimates(tracks: DataFrame) -> DataFrame:
-    """Estimates from each track's first new vote on; those before it stand."""
-    now = F.array_max(F.col("events.arrived"))
-    ordered = tracks.select("track_id", now.alias("now"), F.array_sort(
-        F.transform("events", lambda e: F.struct(
-            e["ts"].alias("ts"), e["seq"].alias("seq"), e["age"].alias("age"),
-            e["gender"].alias("gender"), e["arrived"].alias("arrived"))))
-        .alias("all"))
+    """Estimates from each track's first new vote on; those before it stand.
+
+    Votes are rows here, and each one meets only those of its own window."""
+    line = Window.partitionBy("track_id").orderBy("ts", "seq", "age", "gender",
+                                                  "arrived")
+    so_far = line.rowsBetween(Window.unboundedPreceding, 0)
+    # The latest arrival is a column first, so it isn't looked up per vote.
+    votes = tracks.withColumn("now", F.array_max("events.arrived")).select(
+        "track_id", "now", F.inline("events"))
     # A vote delivered again stands right behind its first delivery.
-    votes = ordered.select("track_id", "now", F.filter(
-        "all", lambda e, i: (i == 0) | (
-            e["seq"] != F.get("all", i - 1)["seq"])).alias("votes"))
-    first_new = F.array_min(F.transform(
-        "votes", lambda v, i: F.when(v["arrived"] == F.col("now"), i)))
-    window = F.floor(F.col("i") / VOTE_WINDOW).cast("int")
+    votes = votes.withColumn("before", F.lag("seq").over(line)).where(
+        "before is null or seq != before")
+    i = F.row_number().over(line) - 1
     n = F.col("i") % VOTE_WINDOW + 1
-    return (votes.withColumn("i", F.explode(F.sequence(
-        first_new, F.size("votes") - 1)))
-        .select("track_id", F.get("votes", F.col("i"))["seq"].alias("seq"),
-                window.alias("window"), n.cast("int").alias("n"),
-                F.slice("votes", window * VOTE_WINDOW + 1, n).alias("v"))
+    return (votes.select(
+        "track_id", "seq", i.alias("i"),
+        F.max(F.col("arrived") == F.col("now")).over(so_far).alias("new"),
+        F.collect_list(F.struct("age", "gender")).over(
+            line.rowsBetween(1 - VOTE_WINDOW, 0)).alias("last"))
+        .where("new")
+        .select("track_id", "seq",
+                F.floor(F.col("i") / VOTE_WINDOW).cast("int").alias("window"),
+                n.cast("int").alias("n"), F.slice("last", -n, n).alias("v"))
         .select("track_id", "seq", "window", "n",
                 mode_first(F.col("v.gender")).alias("gender"),
                 age_estimate(F.col("v.age")).alias("age_estimate")))

@@ -91,6 +91,18 @@ def test_late_and_repeated_votes(spark, work_dir, monkeypatch):
                        (2, 5, 0, 1, "f", 40.0), (3, 5, 0, 1, "f", 50.0)]
 
 
+def test_long_track_restarts_after_each_fifth_vote(spark):
+    tracks = spark.range(1).select(
+        F.lit(1).cast("long").alias("track_id"),
+        F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda i: F.struct(
+            F.timestamp_seconds(i).alias("ts"), i.cast("long").alias("seq"),
+            F.lit(30).alias("age"), F.lit("f").alias("gender"),
+            F.timestamp_seconds(F.lit(0)).alias("arrived"))).alias("events"))
+    got = jobs._new_estimates(tracks).agg(
+        F.count("*"), F.max("window"), F.sum("n"), F.min("age_estimate")).first()
+    assert tuple(got) == (30_000, 5_999, 90_000, 30.0)
+
+
 def test_late_events_correct_and_withdraw_records(spark, work_dir):
     def event(request, second, attribute, value):
         return (request, "top", dt.datetime(2024, 3, 1, 0, 0, second),
