@@ -181,3 +181,26 @@ def test_few_image_results_are_held():
     held = list(images._per_image(dict, "image_id long")(iter([rows])))
     assert max(map(len, held)) <= 200
     assert pd.concat(held)["image_id"].tolist() == list(range(1_001))
+
+
+def test_scores_stay_in_place(spark, monkeypatch):
+    """Few token sets travel to the scores; very many are shuffled, with the
+    same ranking."""
+    scores = spark.range(1000).withColumn("tid", F.col("id") % 5)
+    known = spark.range(5).withColumnRenamed("id", "tid")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = recommend._beside(scores, known, ["tid"]) \
+            ._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+    def ranked():
+        return sorted((r["request_id"], r["rank"], r["id"], round(
+            r["score"], 9)) for r in recommend.recommend_tops(
+                spark, data_dir("odd")).collect())
+    want = ranked()
+    monkeypatch.setattr(recommend, "TOKEN_ROWS", 0)
+    monkeypatch.setattr(recommend, "QUERIES_PER_TASK", 8)
+    assert want and ranked() == want
