@@ -17,9 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seam.operators.stats import BROADCAST_ROWS
+
 HOUR_US = 3_600_000_000
 
 
+def _counted(df: DataFrame) -> DataFrame:
+    """``df`` for a join with all events: sent to them if it has few rows, else
+    both are sorted.  Spark would go by the size of files, which hold hours so
+    densely that it would send very many rows to every executor."""
+    few = df.count() <= BROADCAST_ROWS
+    return F.broadcast(df) if few else df.hint("merge")
+
+
 def run_timelines(events: DataFrame, out: str, keys: list[str],
                   order: list[str], starts: Column,
                   revise: Callable[[DataFrame], DataFrame]) -> None:
@@ -72,7 +82,8 @@ def run_timelines(events: DataFrame, out: str, keys: list[str],
             *keys, "day", "hour", "stretch").write.mode("overwrite").parquet(
                 f"{out}/revised/batch={batch_id}")
         revised = spark.read.parquet(f"{out}/revised/batch={batch_id}")
-        revise(so_far.drop("batch").join(revised, [*keys, "day", "hour"])) \
+        revise(so_far.drop("batch").join(
+            _counted(revised), [*keys, "day", "hour"])) \
             .write.mode("overwrite").parquet(f"{out}/table/batch={batch_id}")
 
     query = (filed.writeStream.foreachBatch(write)
@@ -89,5 +100,5 @@ def read_timelines(spark: SparkSession, out: str, keys: list[str],
     rows = spark.read.schema(f"{schema}, hour long, batch long").parquet(
         f"{out}/table")
     columns = [c for c in rows.columns if c not in ("hour", "batch")]
-    return rows.join(latest, [*keys, "hour", "batch"], "left_semi").select(
-        *columns)
+    return rows.join(_counted(latest), [*keys, "hour", "batch"],
+                     "left_semi").select(*columns)

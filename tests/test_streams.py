@@ -14,6 +14,7 @@ from seam.session import shared_dir
 from seam.sources.tables import SCHEMAS, read_table
 from seam.streaming import histories, jobs
 from seam.streaming.runner import read_results, run_available
+from seam.streaming.timelines import read_timelines
 
 
 def _split_table(spark, name, folder, cut_col="ts"):
@@ -281,3 +282,16 @@ def test_small_files_share_a_batch(spark, job, tables):
     run, = set(glob.glob(f"{shared_dir(spark)}/{job}/*")) - before
     for i in range(len(tables)):
         assert len(glob.glob(f"{run}/checkpoint/sources/{i}/[0-9]*")) == 1
+
+
+def test_very_many_hours_are_not_broadcast(spark, work_dir):
+    """A small file can hold very many hours; they are not sent to every task."""
+    hours = spark.range(150_000).selectExpr(
+        "'cam' AS camera", "id AS hour", "id AS seq")
+    for part in ("revised", "table"):
+        hours.write.parquet(f"{work_dir}/{part}/batch=0")
+    rows = read_timelines(spark, str(work_dir), ["camera"],
+                          "camera string, seq long")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+    assert rows.count() == 150_000
