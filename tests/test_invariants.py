@@ -204,3 +204,21 @@ def test_scores_stay_in_place(spark, monkeypatch):
     monkeypatch.setattr(recommend, "TOKEN_ROWS", 0)
     monkeypatch.setattr(recommend, "QUERIES_PER_TASK", 8)
     assert want and ranked() == want
+
+
+def test_pairs_of_texts_stay_in_place(spark, monkeypatch):
+    """Pairs far outnumber texts: they are scored where their first text is."""
+    def rows(pairs):
+        return sorted((r["terms_a"], r["terms_b"], round(r["score"], 9),
+                       r["items_a"], r["items_b"]) for r in pairs.collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        pairs = recommend.similar_token_sets(spark, data_dir("odd"))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        want = rows(pairs)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(b#" not in plan
+    monkeypatch.setattr(recommend, "TOKEN_ROWS", 0)
+    assert want and want == rows(
+        recommend.similar_token_sets(spark, data_dir("odd")))
