@@ -222,3 +222,10 @@ def test_pairs_of_texts_stay_in_place(spark, monkeypatch):
     monkeypatch.setattr(recommend, "TOKEN_ROWS", 0)
     assert want and want == rows(
         recommend.similar_token_sets(spark, data_dir("odd")))
+
+
+def test_outfits_read_stored_rankings(spark):
+    """Rankings are read several times and must not be worked out again."""
+    plan = recommend.outfit_pairs(spark, data_dir("odd")) \
+        ._jdf.queryExecution().toString()
+    assert "Window" not in plan and "garments" not in plan
